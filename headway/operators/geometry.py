@@ -27,9 +27,15 @@ def stop_points(stops: DataFrame) -> DataFrame:
 
 
 def shape_vertices(shapes: DataFrame) -> DataFrame:
-    """Typed shape points: shape_id, seq, lon, lat (one row per point)."""
+    """Typed shape points: shape_id, seq, lon, lat (one row per placeable point).
+
+    A point without a sequence number or a coordinate cannot be placed on its
+    line and is left out.
+    """
     return shapes.select("shape_id", F.col("shape_pt_sequence").alias("seq"),
-                         F.col("shape_pt_lon").alias("lon"), F.col("shape_pt_lat").alias("lat"))
+                         F.col("shape_pt_lon").alias("lon"), F.col("shape_pt_lat").alias("lat")) \
+        .where(F.col("shape_id").isNotNull() & F.col("seq").isNotNull() & F.col("lon").isNotNull()
+               & F.col("lat").isNotNull())
 
 
 def shape_polylines(shapes: DataFrame) -> DataFrame:
@@ -58,7 +64,8 @@ def shape_segments(shapes: DataFrame) -> DataFrame:
     locate step ignores them.
     """
     pts = shape_vertices(shapes)
-    w = Window.partitionBy("shape_id").orderBy("seq")
+    # Equal sequence numbers (an invalid snapshot) are ordered by position, so the result is deterministic.
+    w = Window.partitionBy("shape_id").orderBy("seq", "lon", "lat")
     segs = (pts.select("shape_id", "seq", F.col("lon").alias("ax"), F.col("lat").alias("ay"),
                        F.lead("lon").over(w).alias("bx"), F.lead("lat").over(w).alias("by"),
                        (F.row_number().over(w) - 1).alias("seg_no"))
@@ -84,7 +91,7 @@ def shape_index(shapes: DataFrame) -> DataFrame:
     """
     pts = shape_vertices(shapes)
     first = pts.groupBy("shape_id").agg(
-        F.min_by(F.struct("lon", "lat"), "seq").alias("_first"), F.count(F.lit(1)).alias("n_points"))
+        F.min(F.struct("seq", "lon", "lat")).alias("_first"), F.count(F.lit(1)).alias("n_points"))
     lens = shape_segments(shapes).groupBy("shape_id").agg(F.max(F.col("cum_before") + F.col("seg_len"))
                                                          .alias("line_len"))
     return (first.join(lens, "shape_id", "left")

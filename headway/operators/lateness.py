@@ -25,8 +25,7 @@ from headway.functions.timecols import (MICROS_PER_SECOND, micros_between, servi
                                         service_day_wall_micros, wall_micros_to_instant)
 from headway.operators.brackets import bracket, stop_intervals
 from headway.operators.geometry import shape_lengths
-from headway.operators.joins import broadcast_if_small
-from headway.operators.locate import locate_on_shapes
+from headway.operators.locate import ShapeIndex, locate_on_shapes
 
 DEFAULT_TZ = "America/Los_Angeles"
 DEFAULT_TRIM_SECONDS = 1800
@@ -45,7 +44,8 @@ def distinct_pings(pings: DataFrame, columns: list[str] | None = None) -> DataFr
 
 
 def located_pings(pings: DataFrame, trips: DataFrame, shapes: DataFrame, tz: str = DEFAULT_TZ,
-                  extra_columns: tuple[str, ...] = (), method: str = "auto") -> DataFrame:
+                  extra_columns: tuple[str, ...] = (), method: str = "auto",
+                  index: ShapeIndex | None = None) -> DataFrame:
     """Pings matched to their scheduled trip and located on the trip's shape.
 
     Columns: ping_id, received_at, vehicle_id, trip_id, start_date, vehicle_lon,
@@ -59,24 +59,31 @@ def located_pings(pings: DataFrame, trips: DataFrame, shapes: DataFrame, tz: str
         "trip_id", "route_id", "shape_id", F.col("direction_id").alias("trip_direction_id"))
     p = p.join(tr, "trip_id", "inner")
     p = locate_on_shapes(p, shapes, key_cols=["ping_id"], shape_col="shape_id", lon_col="vehicle_lon",
-                         lat_col="vehicle_lat", method=method)
+                         lat_col="vehicle_lat", method=method, index=index)
     return p.withColumn("service_date", service_date("start_date", "received_at", tz))
 
 
-def ping_shape_location(located: DataFrame, shapes: DataFrame) -> DataFrame:
+def ping_shape_location(located: DataFrame, shapes: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
     """Located pings with along-line metres (fraction times the shape's WGS84 length)."""
-    lengths = broadcast_if_small(shape_lengths(shapes).select("shape_id", "length_m"))
+    lengths = (lengths if lengths is not None else shape_lengths(shapes)).select("shape_id", "length_m")
     return located.join(lengths, "shape_id", "inner").select(
         "ping_id", "vehicle_id", "trip_id", "route_id", "shape_id", "received_at", "service_date",
         "actual_fraction", (F.col("actual_fraction") * F.col("length_m")).alias("distance_meters"))
 
 
-def bracketed_pings(located: DataFrame, timed: DataFrame) -> DataFrame:
+def timed_intervals(timed: DataFrame) -> DataFrame:
+    """Consecutive timed-stop pairs of each trip, the lookup table of ``bracketed_pings``."""
+    return stop_intervals(timed, ["arrival_seconds", "stop_id"])
+
+
+def bracketed_pings(located: DataFrame, timed: DataFrame | None = None,
+                    intervals: DataFrame | None = None) -> DataFrame:
     """Located pings with the timed stops just behind (prev_*) and ahead (next_*).
 
     Adds prev_/next_ stop_sequence, fraction, arrival_seconds and stop_id.
+    Pass ``intervals`` (from ``timed_intervals``) to reuse a prepared lookup.
     """
-    iv = stop_intervals(timed, ["arrival_seconds", "stop_id"])
+    iv = intervals if intervals is not None else timed_intervals(timed)
     return bracket(located, iv)
 
 
@@ -91,14 +98,14 @@ def with_lateness(bracketed: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return out.withColumn("lateness_seconds", micros_to_seconds(micros_between("received_at", "scheduled_at")))
 
 
-def ping_lateness(located: DataFrame, timed: DataFrame, tz: str = DEFAULT_TZ,
-                  keep: tuple[str, ...] = ()) -> DataFrame:
+def ping_lateness(located: DataFrame, timed: DataFrame | None = None, tz: str = DEFAULT_TZ,
+                  keep: tuple[str, ...] = (), intervals: DataFrame | None = None) -> DataFrame:
     """Per-ping lateness (positive is late) for every bracketed ping.
 
     Columns: ping_id, vehicle_id, trip_id, route_id, received_at, service_date,
     actual_fraction, scheduled_at, lateness_seconds (decimal(18,6)) and ``keep``.
     """
-    return with_lateness(bracketed_pings(located, timed), tz).select(*PING_LATENESS_COLUMNS, *keep)
+    return with_lateness(bracketed_pings(located, timed, intervals), tz).select(*PING_LATENESS_COLUMNS, *keep)
 
 
 def latest_ping_lateness(lateness: DataFrame, n: int = 20) -> DataFrame:

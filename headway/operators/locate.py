@@ -24,7 +24,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,14 +120,6 @@ def _kernel(index_bc, shape_col: str, lon_col: str, lat_col: str):
     return run
 
 
-def _locate_broadcast(spark: SparkSession, points: DataFrame, seg_tbl: pa.Table, idx_tbl: pa.Table,
-                      shape_col: str, lon_col: str, lat_col: str) -> DataFrame:
-    index_bc = spark.sparkContext.broadcast(_build_index(seg_tbl, idx_tbl))
-    schema = T.StructType(points.schema.fields + LOCATE_FIELDS)
-    located = points.mapInArrow(_kernel(index_bc, shape_col, lon_col, lat_col), schema)
-    return located.where(F.col("actual_fraction").isNotNull())
-
-
 def _locate_join(points: DataFrame, shapes: DataFrame, key_cols: list[str], shape_col: str,
                  lon_col: str, lat_col: str) -> DataFrame:
     segs = shape_segments(shapes).where(F.col("len2") > 0).withColumnRenamed("shape_id", "_sid")
@@ -156,27 +148,52 @@ def _locate_join(points: DataFrame, shapes: DataFrame, key_cols: list[str], shap
     return out.select(*points.columns, "actual_fraction", "closest_lon", "closest_lat")
 
 
+class ShapeIndex:
+    """Segment arrays of a shape table, collected once and shipped to executors.
+
+    ``fits`` is false when the table has more than ``max_segments`` usable
+    segments; the caller then uses the join strategy.
+    """
+
+    def __init__(self, shapes: DataFrame, max_segments: int = DEFAULT_MAX_BROADCAST_SEGMENTS):
+        self.shapes = shapes
+        segs = shape_segments(shapes).where(F.col("len2") > 0).select(
+            "shape_id", "seg_no", "ax", "ay", "dx", "dy", "len2", "seg_len", "cum_before")
+        seg_tbl = segs.limit(max_segments + 1).toArrow()
+        self.fits = seg_tbl.num_rows <= max_segments
+        self._bc = None
+        if self.fits:
+            idx_tbl = shape_index(shapes).limit(max_segments + 1).toArrow()
+            self.fits = idx_tbl.num_rows <= max_segments
+            if self.fits:
+                self._bc = shapes.sparkSession.sparkContext.broadcast(_build_index(seg_tbl, idx_tbl))
+
+    @property
+    def broadcast(self):
+        return self._bc
+
+
 def locate_on_shapes(points: DataFrame, shapes: DataFrame, key_cols: list[str], shape_col: str = "shape_id",
                      lon_col: str = "lon", lat_col: str = "lat", method: str = "auto",
-                     max_broadcast_segments: int = DEFAULT_MAX_BROADCAST_SEGMENTS) -> DataFrame:
+                     max_broadcast_segments: int = DEFAULT_MAX_BROADCAST_SEGMENTS,
+                     index: ShapeIndex | None = None) -> DataFrame:
     """Add actual_fraction, closest_lon and closest_lat to points on their shapes.
 
     ``shapes`` is the typed shapes table. Points whose shape has no points, or
     whose coordinates are null, are dropped. ``key_cols`` must identify a point
     uniquely (the join strategy groups by them). ``method`` is 'auto',
     'broadcast' or 'join'; 'auto' broadcasts when the segment count is at most
-    ``max_broadcast_segments`` and joins otherwise.
+    ``max_broadcast_segments`` and joins otherwise. A prebuilt ``index`` of the
+    same shapes saves collecting the segments again.
     """
     if method not in ("auto", "broadcast", "join"):
         raise ValueError(f"unknown locate method {method}")
     if method != "join":
-        segs = shape_segments(shapes).where(F.col("len2") > 0).select(
-            "shape_id", "seg_no", "ax", "ay", "dx", "dy", "len2", "seg_len", "cum_before")
-        seg_tbl = segs.limit(max_broadcast_segments + 1).toArrow()
-        if seg_tbl.num_rows <= max_broadcast_segments:
-            idx_tbl = shape_index(shapes).limit(max_broadcast_segments + 1).toArrow()
-            if idx_tbl.num_rows <= max_broadcast_segments:
-                return _locate_broadcast(points.sparkSession, points, seg_tbl, idx_tbl, shape_col, lon_col, lat_col)
+        idx = index if index is not None else ShapeIndex(shapes, max_broadcast_segments)
+        if idx.fits:
+            schema = T.StructType(points.schema.fields + LOCATE_FIELDS)
+            located = points.mapInArrow(_kernel(idx.broadcast, shape_col, lon_col, lat_col), schema)
+            return located.where(F.col("actual_fraction").isNotNull())
         if method == "broadcast":
             raise ValueError("segment table exceeds the broadcast bound")
     return _locate_join(points, shapes, key_cols, shape_col, lon_col, lat_col)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from headway.functions.timecols import interval_seconds
 from headway.operators.geometry import shape_lengths, stop_points
-from headway.operators.locate import locate_on_shapes
+from headway.operators.locate import ShapeIndex, locate_on_shapes
 
 
 def trip_stop_progress(stop_times: DataFrame, trips: DataFrame, stops: DataFrame, shapes: DataFrame,
-                       method: str = "auto") -> DataFrame:
+                       method: str = "auto", index: ShapeIndex | None = None,
+                       lengths: DataFrame | None = None) -> DataFrame:
     """Fraction and along-line metres of every stop time on its trip's shape.
 
     Stop times whose trip has no shape with points, or whose stop lacks
@@ -24,8 +25,8 @@ def trip_stop_progress(stop_times: DataFrame, trips: DataFrame, stops: DataFrame
     st = st.join(tr, "trip_id", "inner")
     pts = stop_points(stops).select("stop_id", F.col("geom.lon").alias("lon"), F.col("geom.lat").alias("lat"))
     pairs = st.select("shape_id", "stop_id").distinct().join(pts, "stop_id", "inner")
-    located = locate_on_shapes(pairs, shapes, key_cols=["shape_id", "stop_id"], method=method)
-    lengths = shape_lengths(shapes).select("shape_id", "length_m")
+    located = locate_on_shapes(pairs, shapes, key_cols=["shape_id", "stop_id"], method=method, index=index)
+    lengths = (lengths if lengths is not None else shape_lengths(shapes)).select("shape_id", "length_m")
     out = (st.join(located.select("shape_id", "stop_id", F.col("actual_fraction").alias("fraction")),
                    ["shape_id", "stop_id"], "inner")
            .join(lengths, "shape_id", "inner"))

@@ -12,13 +12,15 @@ fit in one task. Here values are exact decimals handled as unscaled integers:
 
 Per-task state is bounded by the number of buckets per group and the number of
 distinct values inside one bucket, never by the size of a group. Step 1's
-shuffle output is shared by both later steps (Spark reuses the exchange).
+result is persisted and read by both later steps; group counts, sums and
+extremes ride along the histogram, so the whole operator needs five shuffles.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,60 +44,69 @@ def grouped_distribution(df: DataFrame, group_cols: list[str], value_col: str, p
     g = F.struct(*[F.col(c) for c in group_cols]).alias("_g")
     vals = df.where(F.col(value_col).isNotNull()).select(
         g, (F.col(value_col) * F.lit(unit)).cast("bigint").alias("_v"))
-    per_value = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
-
-    stats = per_value.groupBy("_g").agg(
-        F.sum("_c").alias("n"),
-        F.sum(F.col("_v").cast("decimal(38,0)") * F.col("_c")).alias("_sum"),
-        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    stats = stats.select(
-        "_g", "n",
+    # Both later steps read this aggregate; it is persisted so the upstream work
+    # (and its shuffle) runs once. A lost block is recomputed from lineage.
+    per_value = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")).persist(StorageLevel.MEMORY_AND_DISK)
+
+    bucket = F.expr(f"div(_v - pmod(_v, {bucket_units}), {bucket_units})")
+    hist = per_value.withColumn("_b", bucket).groupBy("_g", "_b").agg(
+        F.sum("_c").alias("_bc"),
+        F.sum(F.col("_v").cast("decimal(38,0)") * F.col("_c")).alias("_bs"),
+        F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
+    wg = Window.partitionBy("_g")
+    hist = hist.select(
+        "_g", "_b", "_bc",
+        F.sum("_bc").over(wg.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+        F.sum("_bc").over(wg).alias("n"), F.sum("_bs").over(wg).alias("_sum"),
+        F.min("_bmin").over(wg).alias("_min"), F.max("_bmax").over(wg).alias("_max"),
+        F.row_number().over(wg.orderBy("_b")).alias("_rn"))
+    stats_cols = [
         (F.col("_sum").cast("decimal(38,6)") / F.col("n").cast("decimal(20,0)") / F.lit(unit))
         .cast("decimal(38,12)").alias("mean"),
         (F.col("_min").cast("decimal(38,0)") / F.lit(unit)).cast(f"decimal(38,{scale})").alias("min"),
-        (F.col("_max").cast("decimal(38,0)") / F.lit(unit)).cast(f"decimal(38,{scale})").alias("max"))
+        (F.col("_max").cast("decimal(38,0)") / F.lit(unit)).cast(f"decimal(38,{scale})").alias("max")]
+    names = [_p_name(p) for p in probs]
     if not probs:
-        return stats.select(*[F.col(f"_g.{c}").alias(c) for c in group_cols], "n", "mean", "min", "max")
+        return hist.where(F.col("_rn") == 1).select(
+            *[F.col(f"_g.{c}").alias(c) for c in group_cols], "n", *stats_cols)
 
-    bucket = F.expr(f"div(_v - pmod(_v, {bucket_units}), {bucket_units})")
-    hist = per_value.withColumn("_b", bucket).groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
-    wg = Window.partitionBy("_g")
-    hist = hist.withColumn("_cum", F.sum("_bc").over(wg.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))) \
-               .withColumn("_n", F.sum("_bc").over(wg))
     plist = F.array(*[F.struct(F.lit(i).alias("_pi"), F.lit(Decimal(str(p))).cast("decimal(10,6)").alias("_p"))
                       for i, p in enumerate(probs)])
-    tgt = hist.withColumn("_pp", F.explode(plist))
-    pos = F.col("_pp._p") * (F.col("_n") - 1).cast("decimal(20,0)")
-    tgt = tgt.withColumn("_pos", pos).withColumn("_rlo", F.floor("_pos").cast("bigint")) \
-             .withColumn("_rhi", F.ceil("_pos").cast("bigint"))
+    pos = F.col("_pp._p") * (F.col("n") - 1).cast("decimal(20,0)")
+    tgt = hist.withColumn("_pp", F.explode(plist)).withColumn("_pos", pos) \
+        .withColumn("_rlo", F.floor("_pos").cast("bigint")).withColumn("_rhi", F.ceil("_pos").cast("bigint"))
     tgt = tgt.withColumn("_side", F.explode(F.array(
-        F.struct(F.lit(0).alias("s"), F.col("_rlo").alias("r")), F.struct(F.lit(1).alias("s"), F.col("_rhi").alias("r")))))
+        F.struct(F.lit(0).alias("s"), F.col("_rlo").alias("r")),
+        F.struct(F.lit(1).alias("s"), F.col("_rhi").alias("r")))))
     start = F.col("_cum") - F.col("_bc")
+    # One target row per (group, percentile, side): the bucket holding that rank.
     tgt = tgt.where((start <= F.col("_side.r")) & (F.col("_side.r") < F.col("_cum"))).select(
-        "_g", "_b", F.col("_pp._pi").alias("_pi"), F.col("_side.s").alias("_s"),
-        (F.col("_side.r") - start).alias("_rin"), (F.col("_pos") - F.col("_rlo")).alias("_frac"))
+        F.col("_g").alias("_tg"), F.col("_b").alias("_tb"), F.col("_pp._pi").alias("_pi"),
+        F.col("_side.s").alias("_s"), (F.col("_side.r") - start).alias("_rin"),
+        (F.col("_pos") - F.col("_rlo")).alias("_frac"), *stats_cols, "n")
 
-    # The target buckets are few (groups x percentiles x 2); adaptive execution sees
-    # their runtime size and broadcasts them, so only matching buckets are expanded.
-    wanted = tgt.select("_g", "_b").distinct()
+    # Expand only the target buckets back to their values. The target table is
+    # small (groups x percentiles x 2) and adaptive execution broadcasts it.
+    wanted = tgt.select(F.col("_tg").alias("_g"), F.col("_tb").alias("_b")).distinct()
     fine = per_value.withColumn("_b", bucket).join(wanted, ["_g", "_b"], "inner")
     wb = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     fine = fine.withColumn("_cum2", F.sum("_c").over(wb))
-    fine = fine.withColumnRenamed("_g", "_fg").withColumnRenamed("_b", "_fb")
-    hit = tgt.join(fine, (tgt["_g"] == fine["_fg"]) & (tgt["_b"] == fine["_fb"])
-                   & (fine["_cum2"] - fine["_c"] <= tgt["_rin"]) & (tgt["_rin"] < fine["_cum2"]), "inner")
-    per_p = hit.groupBy("_g", "_pi").agg(
-        F.max(F.when(F.col("_s") == 0, F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_s") == 1, F.col("_v"))).alias("_vhi"),
-        F.max("_frac").alias("_frac"))
-    interp = (F.col("_vlo").cast("decimal(38,6)")
-              + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")).cast("decimal(38,6)")) / F.lit(unit)
-    per_p = per_p.withColumn("_val", interp.cast("decimal(38,12)"))
-    wide = per_p.groupBy("_g").agg(*[F.max(F.when(F.col("_pi") == i, F.col("_val"))).alias(_p_name(p))
-                                     for i, p in enumerate(probs)])
-    out = stats.join(wide, "_g", "left")
-    return out.select(*[F.col(f"_g.{c}").alias(c) for c in group_cols], "n", "mean", "min", "max",
-                      *[_p_name(p) for p in probs])
+    hit = fine.join(tgt, (fine["_g"] == tgt["_tg"]) & (fine["_b"] == tgt["_tb"])
+                    & (fine["_cum2"] - fine["_c"] <= tgt["_rin"]) & (tgt["_rin"] < fine["_cum2"]), "inner")
+    aggs = []
+    for i, name in enumerate(probs):
+        lo = F.max(F.when((F.col("_pi") == i) & (F.col("_s") == 0), F.col("_v")))
+        hi = F.max(F.when((F.col("_pi") == i) & (F.col("_s") == 1), F.col("_v")))
+        fr = F.max(F.when(F.col("_pi") == i, F.col("_frac")))
+        aggs += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}"), fr.alias(f"_fr{i}")]
+    per_g = hit.groupBy("_tg").agg(F.first("n").alias("n"), F.first("mean").alias("mean"),
+                                   F.first("min").alias("min"), F.first("max").alias("max"), *aggs)
+    outs = []
+    for i, name in enumerate(names):
+        lo, hi, fr = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_fr{i}")
+        val = (lo.cast("decimal(38,6)") + fr * (hi - lo).cast("decimal(38,6)")) / F.lit(unit)
+        outs.append(val.cast("decimal(38,12)").alias(name))
+    return per_g.select(*[F.col(f"_tg.{c}").alias(c) for c in group_cols], "n", "mean", "min", "max", *outs)
 
 
 def percentile_column(p: float) -> str:

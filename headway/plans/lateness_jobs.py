@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from headway.operators import lateness as L
 from headway.operators import reports as R
+from pyspark import StorageLevel
+
+from headway.operators.geometry import shape_lengths
+from headway.operators.locate import ShapeIndex
 from headway.operators.progress import timed_stop_positions, trip_stop_progress
 from headway.sources.tables import Dataset
 
@@ -14,7 +18,12 @@ TZ = L.DEFAULT_TZ
 
 
 class LatenessInputs:
-    """The shared building blocks of every lateness job over one dataset."""
+    """The shared building blocks of every lateness job over one dataset.
+
+    Schedule-derived lookups (shape index, shape lengths, stop progress, timed
+    stops and their intervals) are built once and kept persisted, since several
+    steps of one job read them. They scale with the schedule, not the history.
+    """
 
     def __init__(self, spark: SparkSession, root: str, tz: str = TZ, extra_columns: tuple[str, ...] = ()):
         self.ds = Dataset(spark, root)
@@ -22,18 +31,38 @@ class LatenessInputs:
         s = self.ds.schedule
         self.trips, self.shapes, self.stops, self.stop_times = s["trips"], s["shapes"], s["stops"], s["stop_times"]
         self.extra_columns = extra_columns
+        self._cache: dict[str, object] = {}
+
+    def _memo(self, key: str, build):
+        if key not in self._cache:
+            self._cache[key] = build()
+        return self._cache[key]
+
+    @property
+    def index(self) -> ShapeIndex:
+        return self._memo("index", lambda: ShapeIndex(self.shapes))
+
+    def lengths(self) -> DataFrame:
+        return self._memo("lengths", lambda: shape_lengths(self.shapes).persist(StorageLevel.MEMORY_AND_DISK))
 
     def located(self) -> DataFrame:
-        return L.located_pings(self.ds.pings, self.trips, self.shapes, self.tz, self.extra_columns)
+        return L.located_pings(self.ds.pings, self.trips, self.shapes, self.tz, self.extra_columns,
+                               index=self.index)
 
     def progress(self) -> DataFrame:
-        return trip_stop_progress(self.stop_times, self.trips, self.stops, self.shapes)
+        return self._memo("progress", lambda: trip_stop_progress(
+            self.stop_times, self.trips, self.stops, self.shapes, index=self.index, lengths=self.lengths()
+        ).persist(StorageLevel.MEMORY_AND_DISK))
 
     def timed(self) -> DataFrame:
-        return timed_stop_positions(self.progress(), self.stop_times)
+        return self._memo("timed", lambda: timed_stop_positions(self.progress(), self.stop_times)
+                          .persist(StorageLevel.MEMORY_AND_DISK))
+
+    def intervals(self) -> DataFrame:
+        return self._memo("intervals", lambda: L.timed_intervals(self.timed()).persist(StorageLevel.MEMORY_AND_DISK))
 
     def lateness(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        return L.ping_lateness(self.located(), self.timed(), self.tz, keep)
+        return L.ping_lateness(self.located(), tz=self.tz, keep=keep, intervals=self.intervals())
 
 
 def ping_lateness(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +89,7 @@ def lateness_match_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 def ping_shape_location(spark: SparkSession, root: str) -> DataFrame:
     """Pings matched to trip and shape, with fraction and along-line metres."""
     inp = LatenessInputs(spark, root)
-    return L.ping_shape_location(inp.located(), inp.shapes)
+    return L.ping_shape_location(inp.located(), inp.shapes, inp.lengths())
 
 
 def trip_stop_progress_job(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +105,7 @@ def timed_stop_positions_job(spark: SparkSession, root: str) -> DataFrame:
 def ping_stop_brackets(spark: SparkSession, root: str) -> DataFrame:
     """Timed stops just behind and just ahead of each located ping."""
     inp = LatenessInputs(spark, root)
-    b = L.bracketed_pings(inp.located(), inp.timed())
+    b = L.bracketed_pings(inp.located(), intervals=inp.intervals())
     return b.select("ping_id", "trip_id", "actual_fraction", "prev_stop_sequence", "prev_fraction",
                     "prev_arrival_seconds", "next_stop_sequence", "next_fraction", "next_arrival_seconds")
 
@@ -89,7 +118,7 @@ def lateness_by_route_hour(spark: SparkSession, root: str, bound: float = L.DEFA
 def lateness_by_route_direction(spark: SparkSession, root: str, bound: float = L.DEFAULT_TRIM_SECONDS) -> DataFrame:
     """Trimmed lateness per route and the trip's travel direction."""
     inp = LatenessInputs(spark, root)
-    lat = L.ping_lateness(inp.located(), inp.timed(), inp.tz, keep=("trip_direction_id",))
+    lat = inp.lateness(keep=("trip_direction_id",))
     return R.lateness_by_route_direction(lat.withColumnRenamed("trip_direction_id", "direction_id"), bound)
 
 
@@ -101,7 +130,7 @@ def lateness_by_route_day(spark: SparkSession, root: str, bound: float = L.DEFAU
 def lateness_by_stop_segment(spark: SparkSession, root: str, bound: float = L.DEFAULT_TRIM_SECONDS) -> DataFrame:
     """Trimmed lateness per route segment between consecutive timed stops."""
     inp = LatenessInputs(spark, root)
-    lat = L.ping_lateness(inp.located(), inp.timed(), inp.tz, keep=("prev_stop_id", "next_stop_id"))
+    lat = inp.lateness(keep=("prev_stop_id", "next_stop_id"))
     return R.lateness_by_stop_segment(lat, bound)
 
 

@@ -179,11 +179,36 @@ def type_table(aligned: DataFrame, table: str) -> DataFrame:
     return aligned.select(*[parse_text(F.col(c), t).alias(c) for c, t in DECLARED[table]])
 
 
-def typed_snapshot(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Align and type every schedule table of a raw snapshot."""
-    return {t: type_table(align_columns(df, t)[0], t) for t, df in raw.items()}
+# Tables whose analysis joins need one row per primary key.
+KEYED_FOR_ANALYSIS = ("agency", "routes", "stops", "calendar", "trips", "stop_times")
 
 
-def read_typed_snapshot(spark: SparkSession, root: str, tables=SCHEDULE_TABLES) -> dict[str, DataFrame]:
-    """Landed text snapshot under ``root``, aligned and typed."""
-    return typed_snapshot(read_landed_snapshot(spark, root, tables))
+def one_row_per_key(typed: DataFrame, table: str) -> DataFrame:
+    """Keep one row per primary key: the smallest row in declared column order.
+
+    A validated snapshot has unique keys and passes unchanged; an unvalidated
+    one still gives every key a single, deterministic row, so that joins on the
+    key cannot multiply rows.
+    """
+    key = KEYS[table]
+    rest = [c for c, _ in DECLARED[table] if c not in key]
+    best = typed.groupBy(*key).agg(F.min(F.struct(*rest)).alias("_r"))
+    return best.select(*[F.col(c) if c in key else F.col(f"_r.{c}").alias(c) for c, _ in DECLARED[table]])
+
+
+def typed_snapshot(raw: dict[str, DataFrame], keyed: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """Align and type every schedule table of a raw snapshot.
+
+    Tables named in ``keyed`` are reduced to one row per primary key.
+    """
+    out = {}
+    for t, df in raw.items():
+        typed = type_table(align_columns(df, t)[0], t)
+        out[t] = one_row_per_key(typed, t) if t in keyed else typed
+    return out
+
+
+def read_typed_snapshot(spark: SparkSession, root: str, tables=SCHEDULE_TABLES,
+                        keyed: tuple[str, ...] = KEYED_FOR_ANALYSIS) -> dict[str, DataFrame]:
+    """Landed text snapshot under ``root``, aligned, typed and keyed for analysis."""
+    return typed_snapshot(read_landed_snapshot(spark, root, tables), keyed)

@@ -86,8 +86,9 @@ def local_hour_start(ts: Column | str, tz: str) -> Column:
 def local_hour_wall(ts: Column | str, tz: str) -> Column:
     """Local wall time (timestamp_ntz) at which the local hour holding ``ts`` began."""
     w = wall_micros(ts, tz)
-    start = w - F.pmod(w, F.lit(MICROS_PER_HOUR))
-    return F.to_timestamp_ntz(F.timestamp_micros(start).cast("string"))
+    day = F.date_from_unix_date(F.floor(w / F.lit(MICROS_PER_DAY)).cast("int"))
+    hour = F.floor(F.pmod(w, F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, F.lit(0), F.lit(0))
 
 
 def wall_micros_to_instant(wall: Column, tz: str) -> Column:

@@ -24,6 +24,13 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    from pyspark.sql import Row
+    if isinstance(v, Row):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
@@ -61,6 +68,8 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
 def _close(a, b, tol: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return abs(float(a) - float(b)) <= tol + 1e-9 * max(abs(float(a)), abs(float(b)))
     if hasattr(a, "timestamp") and hasattr(b, "timestamp"):
@@ -69,8 +78,19 @@ def _close(a, b, tol: float) -> bool:
 
 
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) if not isinstance(v, float)
-                 else (False, "num", round(v, 3)) for v in row)
+    def k(v):
+        if v is None:
+            return (1, "", 0)
+        if isinstance(v, bool):
+            return (0, "bool", int(v))
+        if isinstance(v, int):
+            return (0, "num", v)
+        if isinstance(v, float):
+            return (0, "num", round(v, 3))
+        if isinstance(v, tuple):
+            return (0, "tuple", tuple(k(x) for x in v))
+        return (0, type(v).__name__, v)
+    return tuple(k(v) for v in row)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], tol: float = 1e-6, ordered: bool = False,

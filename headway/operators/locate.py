@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headway.operators.geometry import shape_index, shape_segments
+from headway.operators.geometry import shape_index, shape_segments, shape_vertices
 
 # Largest segment table shipped to executors (about 80 bytes per segment).
 DEFAULT_MAX_BROADCAST_SEGMENTS = 2_000_000
@@ -42,19 +42,37 @@ LOCATE_FIELDS = [
 ]
 
 
-def _build_index(seg_tbl: pa.Table, idx_tbl: pa.Table) -> dict:
-    """Per shape: NumPy arrays of its non-degenerate segments plus its line facts."""
-    idx = idx_tbl.to_pandas()
+def _build_index(vertices: pd.DataFrame) -> dict:
+    """Per shape: its line facts and NumPy arrays of its non-degenerate segments.
+
+    ``vertices`` holds shape_id, seq, lon, lat. Segment arithmetic and the
+    running sums are the same IEEE operations, in the same order, as
+    ``shape_segments`` performs in Spark, so both give identical values.
+    """
     out = {}
-    for row in idx.itertuples(index=False):
-        out[row.shape_id] = [float(row.line_len), float(row.first_lon), float(row.first_lat), None]
-    if seg_tbl.num_rows:
-        seg = seg_tbl.to_pandas().sort_values(["shape_id", "seg_no"], kind="stable")
-        for sid, grp in seg.groupby("shape_id", sort=False):
-            arrs = tuple(grp[c].to_numpy(dtype=np.float64) for c in
-                         ("ax", "ay", "dx", "dy", "len2", "seg_len", "cum_before"))
-            if sid in out:
-                out[sid][3] = arrs
+    v = vertices.sort_values(["shape_id", "seq", "lon", "lat"], kind="stable")
+    for sid, grp in v.groupby("shape_id", sort=False):
+        lon = grp["lon"].to_numpy(dtype=np.float64)
+        lat = grp["lat"].to_numpy(dtype=np.float64)
+        first_lon, first_lat = float(lon[0]), float(lat[0])
+        if len(lon) < 2:
+            out[sid] = [0.0, first_lon, first_lat, None]
+            continue
+        dx = lon[1:] - lon[:-1]
+        dy = lat[1:] - lat[:-1]
+        len2 = dx * dx + dy * dy
+        seg_len = np.sqrt(len2)
+        cum = np.empty_like(seg_len)
+        acc = 0.0
+        for i in range(len(seg_len)):
+            cum[i] = acc
+            acc = acc + seg_len[i]
+        line_len = float(acc)
+        keep = len2 > 0
+        segs = None
+        if keep.any():
+            segs = (lon[:-1][keep], lat[:-1][keep], dx[keep], dy[keep], len2[keep], seg_len[keep], cum[keep])
+        out[sid] = [line_len, first_lon, first_lat, segs]
     return out
 
 
@@ -149,24 +167,19 @@ def _locate_join(points: DataFrame, shapes: DataFrame, key_cols: list[str], shap
 
 
 class ShapeIndex:
-    """Segment arrays of a shape table, collected once and shipped to executors.
+    """Segment arrays of a shape table, built once and shipped to executors.
 
-    ``fits`` is false when the table has more than ``max_segments`` usable
-    segments; the caller then uses the join strategy.
+    The placeable vertices are read with one scan, checked against a row
+    bound first; ``fits`` is false beyond it and callers use the join strategy.
     """
 
     def __init__(self, shapes: DataFrame, max_segments: int = DEFAULT_MAX_BROADCAST_SEGMENTS):
         self.shapes = shapes
-        segs = shape_segments(shapes).where(F.col("len2") > 0).select(
-            "shape_id", "seg_no", "ax", "ay", "dx", "dy", "len2", "seg_len", "cum_before")
-        seg_tbl = segs.limit(max_segments + 1).toArrow()
-        self.fits = seg_tbl.num_rows <= max_segments
+        verts = shape_vertices(shapes).limit(max_segments + 1).toArrow()
+        self.fits = verts.num_rows <= max_segments
         self._bc = None
         if self.fits:
-            idx_tbl = shape_index(shapes).limit(max_segments + 1).toArrow()
-            self.fits = idx_tbl.num_rows <= max_segments
-            if self.fits:
-                self._bc = shapes.sparkSession.sparkContext.broadcast(_build_index(seg_tbl, idx_tbl))
+            self._bc = shapes.sparkSession.sparkContext.broadcast(_build_index(verts.to_pandas()))
 
     @property
     def broadcast(self):

@@ -11,15 +11,36 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.sources.schedule import SCHEDULE_TABLES, read_typed_snapshot
+from headway.sources.schedule import KEYED_FOR_ANALYSIS, SCHEDULE_TABLES, typed_snapshot
 
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+_SCHEMAS: dict[tuple, object] = {}
+
+
+def _version(path: str):
+    """A local file's identity and change time, or None where it cannot be read locally."""
+    try:
+        st = os.stat(path)
+    except OSError:
+        return None
+    return (st.st_ino, st.st_mtime_ns, st.st_size)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """Read one stored table; the footer schema of an unchanged local file is read once."""
+    path = table_path(root, name)
+    version = _version(path)
+    key = (path, version)
+    if version is not None and key in _SCHEMAS:
+        return spark.read.schema(_SCHEMAS[key]).parquet(path)
+    df = spark.read.parquet(path)
+    if version is not None:
+        _SCHEMAS[key] = df.schema
+    return df
 
 
 class Dataset:
@@ -34,10 +55,10 @@ class Dataset:
         return read_table(self.spark, self.root, name)
 
     @property
-    def schedule(self) -> dict[str, DataFrame]:
-        """The typed schedule snapshot (aligned and converted text tables)."""
+    def schedule(self) -> "_TypedTables":
+        """The typed schedule snapshot (aligned, converted and keyed), typed table by table on use."""
         if self._schedule is None:
-            self._schedule = read_typed_snapshot(self.spark, self.root, SCHEDULE_TABLES)
+            self._schedule = _TypedTables(self)
         return self._schedule
 
     def raw_schedule(self) -> dict[str, DataFrame]:
@@ -54,3 +75,20 @@ class Dataset:
     @property
     def feed_polls(self) -> DataFrame:
         return self.table("feed_polls")
+
+
+class _TypedTables:
+    """Mapping of schedule table name to its typed DataFrame, built on first access."""
+
+    def __init__(self, ds: Dataset):
+        self._ds = ds
+        self._cache: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            raw = {name: self._ds.table(name)}
+            self._cache[name] = typed_snapshot(raw, KEYED_FOR_ANALYSIS)[name]
+        return self._cache[name]
+
+    def keys(self):
+        return SCHEDULE_TABLES

@@ -38,7 +38,7 @@ WITH sh AS (
 ), tr AS (
   SELECT DISTINCT ON (trip_id) trip_id, route_id, shape_id, TRY_CAST(trim(direction_id) AS SMALLINT) AS direction_id,
          service_id
-  FROM trips
+  FROM trips WHERE trip_id IS NOT NULL
   ORDER BY trip_id, route_id NULLS FIRST, service_id NULLS FIRST, trip_short_name NULLS FIRST,
            trip_headsign NULLS FIRST, TRY_CAST(trim(direction_id) AS SMALLINT) NULLS FIRST, block_id NULLS FIRST,
            shape_id NULLS FIRST
@@ -54,11 +54,11 @@ WITH sh AS (
            + CAST(split_part(trim(departure_time), ':', 3) AS BIGINT) END AS departure_seconds
   FROM stop_times
 ), st AS (
-  SELECT DISTINCT ON (trip_id, stop_sequence) * FROM st_raw
+  SELECT DISTINCT ON (trip_id, stop_sequence) * FROM st_raw WHERE trip_id IS NOT NULL AND stop_sequence IS NOT NULL
   ORDER BY trip_id, stop_sequence, stop_id NULLS FIRST, arrival_seconds NULLS FIRST, departure_seconds NULLS FIRST
 ), sp_raw AS (
   SELECT DISTINCT ON (stop_id) stop_id, TRY_CAST(trim(stop_lon) AS DOUBLE) AS x, TRY_CAST(trim(stop_lat) AS DOUBLE) AS y
-  FROM stops
+  FROM stops WHERE stop_id IS NOT NULL
   ORDER BY stop_id, stop_name NULLS FIRST, TRY_CAST(trim(stop_lat) AS DOUBLE) NULLS FIRST,
            TRY_CAST(trim(stop_lon) AS DOUBLE) NULLS FIRST
 ), sp AS (

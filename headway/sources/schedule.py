@@ -186,13 +186,17 @@ KEYED_FOR_ANALYSIS = ("agency", "routes", "stops", "calendar", "trips", "stop_ti
 def one_row_per_key(typed: DataFrame, table: str) -> DataFrame:
     """Keep one row per primary key: the smallest row in declared column order.
 
-    A validated snapshot has unique keys and passes unchanged; an unvalidated
-    one still gives every key a single, deterministic row, so that joins on the
-    key cannot multiply rows.
+    A validated snapshot has unique, non-null keys and passes unchanged; an
+    unvalidated one still gives every key a single, deterministic row, so that
+    joins on the key cannot multiply rows. Rows lacking a key part cannot be
+    referenced and are left out.
     """
     key = KEYS[table]
     rest = [c for c, _ in DECLARED[table] if c not in key]
-    best = typed.groupBy(*key).agg(F.min(F.struct(*rest)).alias("_r"))
+    has_key = None
+    for c in key:
+        has_key = F.col(c).isNotNull() if has_key is None else has_key & F.col(c).isNotNull()
+    best = typed.where(has_key).groupBy(*key).agg(F.min(F.struct(*rest)).alias("_r"))
     return best.select(*[F.col(c) if c in key else F.col(f"_r.{c}").alias(c) for c, _ in DECLARED[table]])
 
 

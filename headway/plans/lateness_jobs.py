@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import lateness as L
+from headway.operators import motion as M
 from headway.operators import reports as R
 from pyspark import StorageLevel
 
@@ -158,3 +159,69 @@ def most_late_trip_runs(spark: SparkSession, root: str, k: int = 20, min_pings:
 def approx_lateness_quantiles_by_route(spark: SparkSession, root: str) -> DataFrame:
     """Bounded-memory approximate per-route median and p95."""
     return R.approx_lateness_quantiles_by_route(LatenessInputs(spark, root).lateness())
+
+
+def _located_with_distance(inp: LatenessInputs, extra=()) -> DataFrame:
+    loc = L.located_pings(inp.ds.pings, inp.trips, inp.shapes, inp.tz, tuple(extra), index=inp.index)
+    return loc.join(inp.lengths().select("shape_id", "length_m"), "shape_id", "inner").withColumn(
+        "distance_meters", F.col("actual_fraction") * F.col("length_m"))
+
+
+def vehicle_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Along-route speed between consecutive pings of each trip run."""
+    return M.vehicle_speed(_located_with_distance(LatenessInputs(spark, root)))
+
+
+def vehicle_bearing(spark: SparkSession, root: str) -> DataFrame:
+    """Heading between consecutive pings of each vehicle."""
+    return M.vehicle_bearing(Dataset(spark, root).pings)
+
+
+def ping_current_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Current stop and sequence of each located ping."""
+    inp = LatenessInputs(spark, root)
+    return M.ping_current_stop(inp.located(), inp.progress())
+
+
+def ping_stop_status(spark: SparkSession, root: str, stopped_m: float = 25.0, incoming_m: float = 200.0) -> DataFrame:
+    """Stopped at / approaching / in transit for each located ping."""
+    inp = LatenessInputs(spark, root)
+    return M.ping_stop_status(_located_with_distance(inp), inp.progress(), stopped_m, incoming_m)
+
+
+def observed_stop_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Interpolated passing time and delay of each stop per trip run."""
+    inp = LatenessInputs(spark, root)
+    return M.observed_stop_passages(inp.located(), inp.progress(), inp.stop_times, inp.tz)
+
+
+def off_route_pings(spark: SparkSession, root: str, max_offset_m: float = 100.0) -> DataFrame:
+    """Pings farther than max_offset_m from their trip's shape."""
+    return M.off_route_pings(LatenessInputs(spark, root).located(), max_offset_m)
+
+
+def ping_stop_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Every located ping paired with every stop position of its trip."""
+    inp = LatenessInputs(spark, root)
+    return M.ping_stop_fanout(inp.located(), inp.progress())
+
+
+def live_vehicle_status(spark: SparkSession, root: str) -> DataFrame:
+    """Latest state of every vehicle with that ping's lateness (null when not bracketed)."""
+    inp = LatenessInputs(spark, root)
+    return status_of_latest(inp, inp.ds.pings)
+
+
+def status_of_latest(inp: LatenessInputs, pings: DataFrame) -> DataFrame:
+    """Latest ping per non-empty vehicle, with route (trip's, else feed's) and lateness."""
+    cols = ["ping_id", "received_at", "vehicle_id", "trip_id", "route_id", "start_date", "vehicle_lat", "vehicle_lon"]
+    p = pings.where(F.col("vehicle_id") != "").select(*cols)
+    latest = p.groupBy("vehicle_id").agg(F.max_by(F.struct(*cols), F.struct("received_at", "ping_id")).alias("_l"))
+    latest = latest.select("_l.*")
+    lat = L.ping_lateness(L.located_pings(latest, inp.trips, inp.shapes, inp.tz, index=inp.index),
+                          tz=inp.tz, intervals=inp.intervals()).select("ping_id", "lateness_seconds")
+    trips = inp.trips.select("trip_id", F.col("route_id").alias("_trip_route"))
+    out = latest.join(trips, "trip_id", "left").join(lat, "ping_id", "left")
+    return out.select("vehicle_id", "ping_id", "received_at", "trip_id",
+                      F.coalesce("_trip_route", "route_id").alias("route_id"), "vehicle_lat", "vehicle_lon",
+                      "lateness_seconds")

@@ -40,13 +40,26 @@ def grouped_distribution(df: DataFrame, group_cols: list[str], value_col: str, p
     one column per p named like ``p0_5`` / ``p0_95``; mean and percentiles are
     decimal(38,12), min and max decimal(38, scale).
     """
+    per_value = value_counts(df, group_cols, value_col, scale)
+    return distribution_from_counts(per_value, group_cols, probs, scale, bucket_units)
+
+
+def value_counts(df: DataFrame, group_cols: list[str], value_col: str, scale: int = 6) -> DataFrame:
+    """Rows per (group, value): group columns, ``_v`` (unscaled bigint value) and ``_c`` (count)."""
     unit = 10 ** scale
-    g = F.struct(*[F.col(c) for c in group_cols]).alias("_g")
     vals = df.where(F.col(value_col).isNotNull()).select(
-        g, (F.col(value_col) * F.lit(unit)).cast("bigint").alias("_v"))
+        *group_cols, (F.col(value_col) * F.lit(unit)).cast("bigint").alias("_v"))
+    return vals.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def distribution_from_counts(counts: DataFrame, group_cols: list[str], probs: list[float], scale: int = 6,
+                             bucket_units: int = 1_000_000) -> DataFrame:
+    """``grouped_distribution`` over value counts (group columns, ``_v``, ``_c``), such as a maintained state."""
+    unit = 10 ** scale
+    g = F.struct(*[F.col(c) for c in group_cols]).alias("_g")
     # Both later steps read this aggregate; it is persisted so the upstream work
     # (and its shuffle) runs once. A lost block is recomputed from lineage.
-    per_value = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")).persist(StorageLevel.MEMORY_AND_DISK)
+    per_value = counts.groupBy(g, "_v").agg(F.sum("_c").alias("_c")).persist(StorageLevel.MEMORY_AND_DISK)
 
     bucket = F.expr(f"div(_v - pmod(_v, {bucket_units}), {bucket_units})")
     hist = per_value.withColumn("_b", bucket).groupBy("_g", "_b").agg(

@@ -45,16 +45,20 @@ def distinct_pings(pings: DataFrame, columns: list[str] | None = None) -> DataFr
 
 def located_pings(pings: DataFrame, trips: DataFrame, shapes: DataFrame, tz: str = DEFAULT_TZ,
                   extra_columns: tuple[str, ...] = (), method: str = "auto",
-                  index: ShapeIndex | None = None) -> DataFrame:
+                  index: ShapeIndex | None = None, dedupe: bool = True) -> DataFrame:
     """Pings matched to their scheduled trip and located on the trip's shape.
 
+    With ``dedupe`` (the default) replayed copies of a ping id count once;
+    without it every input row is its own ping.
+
     Columns: ping_id, received_at, vehicle_id, trip_id, start_date, vehicle_lon,
     vehicle_lat, the extra columns, route_id, shape_id and trip_direction_id
     (from trips), service_date, actual_fraction, closest_lon, closest_lat.
     """
     cols = ["ping_id", "received_at", "vehicle_id", "trip_id", "start_date", "vehicle_lon", "vehicle_lat",
             *[c for c in extra_columns if c not in ("route_id",)]]
-    p = distinct_pings(pings.where(F.col("trip_id").isNotNull()), cols)
+    p = pings.where(F.col("trip_id").isNotNull())
+    p = distinct_pings(p, cols) if dedupe else p.select(*cols)
     tr = trips.where(F.col("shape_id").isNotNull()).select(
         "trip_id", "route_id", "shape_id", F.col("direction_id").alias("trip_direction_id"))
     p = p.join(tr, "trip_id", "inner")
@@ -126,13 +130,15 @@ MATCH_STAGES = [
 ]
 
 
-def match_diagnostics(pings: DataFrame, trips: DataFrame, progress: DataFrame) -> DataFrame:
+def match_diagnostics(pings: DataFrame, trips: DataFrame, progress: DataFrame, dedupe: bool = True) -> DataFrame:
     """Six independent ping counts that explain drop-outs from the lateness reports.
 
-    One scan of the distinct pings, flagged by two lookups of distinct trip keys;
-    every count is a conditional count of the same aggregate.
+    One scan of the distinct pings (every row when ``dedupe`` is off), flagged
+    by two lookups of distinct trip keys; every count is a conditional count of
+    the same aggregate.
     """
-    p = distinct_pings(pings, ["ping_id", "trip_id", "start_date"])
+    cols = ["ping_id", "trip_id", "start_date"]
+    p = distinct_pings(pings, cols) if dedupe else pings.select(*cols)
     known = trips.select("trip_id").where(F.col("trip_id").isNotNull()).distinct().withColumn("_in_trips", F.lit(True))
     placed = progress.select("trip_id").distinct().withColumn("_in_progress", F.lit(True))
     f = p.join(known, "trip_id", "left").join(placed, "trip_id", "left")

@@ -33,7 +33,7 @@ from headway.operators.geometry import shape_index, shape_segments, shape_vertic
 # Largest segment table shipped to executors (about 80 bytes per segment).
 DEFAULT_MAX_BROADCAST_SEGMENTS = 2_000_000
 # Cells of the point-by-segment distance matrix evaluated at once per task.
-_KERNEL_CELLS = 2_000_000
+_KERNEL_CELLS = 131_072
 
 LOCATE_FIELDS = [
     T.StructField("actual_fraction", T.DoubleType()),
@@ -81,6 +81,8 @@ def locate_arrays(px: np.ndarray, py: np.ndarray, segs, line_len: float):
 
     Returns (fraction, closest_x, closest_y). ``segs`` holds the arrays
     (ax, ay, dx, dy, len2, seg_len, cum_before) of non-degenerate segments.
+    Work is done in cache-sized blocks with in-place arithmetic; the operation
+    order matches the Spark expressions of the join strategy exactly.
     """
     ax, ay, dx, dy, len2, seg_len, cum = segs
     n, k = len(px), len(ax)
@@ -91,17 +93,29 @@ def locate_arrays(px: np.ndarray, py: np.ndarray, segs, line_len: float):
     for s in range(0, n, step):
         x = px[s:s + step, None]
         y = py[s:s + step, None]
-        t = ((x - ax) * dx + (y - ay) * dy) / len2
-        t = np.minimum(np.maximum(t, 0.0), 1.0)
-        cx = ax + t * dx
-        cy = ay + t * dy
-        d2 = (x - cx) * (x - cx) + (y - cy) * (y - cy)
-        j = np.argmin(d2, axis=1)
-        r = np.arange(len(j))
-        along = cum[j] + t[r, j] * seg_len[j]
+        ex = x - ax
+        ey = y - ay
+        t = ex * dx
+        ey *= dy
+        t += ey
+        t /= len2
+        np.maximum(t, 0.0, out=t)
+        np.minimum(t, 1.0, out=t)
+        np.multiply(t, dx, out=ex)
+        ex += ax
+        np.subtract(x, ex, out=ex)
+        np.multiply(t, dy, out=ey)
+        ey += ay
+        np.subtract(y, ey, out=ey)
+        ex *= ex
+        ey *= ey
+        ex += ey
+        j = np.argmin(ex, axis=1)
+        tj = t[np.arange(len(j)), j]
+        along = cum[j] + tj * seg_len[j]
         frac[s:s + step] = np.minimum(along / line_len, 1.0)
-        cx_out[s:s + step] = cx[r, j]
-        cy_out[s:s + step] = cy[r, j]
+        cx_out[s:s + step] = ax[j] + tj * dx[j]
+        cy_out[s:s + step] = ay[j] + tj * dy[j]
     return frac, cx_out, cy_out
 
 

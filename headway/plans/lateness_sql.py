@@ -110,17 +110,19 @@ WITH sh AS (
            AS actual_fraction
   FROM pm p JOIN line l ON l.shape_id = p.shape_id LEFT JOIN ping_best b ON b.ping_id = p.ping_id
 ), prev_stop AS (
-  SELECT l.ping_id, t.fraction AS pf, t.arrival_seconds AS pa, t.stop_id AS prev_stop_id
+  SELECT l.ping_id, t.fraction AS pf, t.arrival_seconds AS pa, t.stop_id AS prev_stop_id,
+         t.stop_sequence AS prev_stop_sequence
   FROM located l JOIN timed t ON t.trip_id = l.trip_id AND t.fraction <= l.actual_fraction
   QUALIFY row_number() OVER (PARTITION BY l.ping_id ORDER BY t.fraction DESC, t.stop_sequence DESC) = 1
 ), next_stop AS (
-  SELECT l.ping_id, t.fraction AS nf, t.arrival_seconds AS na, t.stop_id AS next_stop_id
+  SELECT l.ping_id, t.fraction AS nf, t.arrival_seconds AS na, t.stop_id AS next_stop_id,
+         t.stop_sequence AS next_stop_sequence
   FROM located l JOIN timed t ON t.trip_id = l.trip_id AND t.fraction > l.actual_fraction
   QUALIFY row_number() OVER (PARTITION BY l.ping_id ORDER BY t.fraction, t.stop_sequence) = 1
 ), br AS (
   SELECT * FROM prev_stop JOIN next_stop USING (ping_id)
 ), sched AS (
-  SELECT l.*, b.prev_stop_id, b.next_stop_id,
+  SELECT l.*, b.prev_stop_id, b.next_stop_id, b.pf, b.pa, b.nf, b.na, b.prev_stop_sequence, b.next_stop_sequence,
          timezone('America/Los_Angeles', make_timestamp(
            epoch_us(CAST(l.service_date AS TIMESTAMP)) + b.pa * 1000000
            + CAST(round((l.actual_fraction - b.pf) / (b.nf - b.pf) * ((b.na - b.pa) * 1000000)) AS BIGINT)))
@@ -174,3 +176,136 @@ UNION ALL SELECT 'pings with trip_id AND start_date AND matching static trip',
   (SELECT count(*) FROM dp WHERE trip_id IS NOT NULL AND start_date IS NOT NULL
      AND EXISTS (SELECT 1 FROM trips t WHERE t.trip_id = dp.trip_id))
 """
+
+
+def _r1(expr: str) -> str:
+    return f"CAST(round(CAST({expr} AS DECIMAL(38, 12)), 1) AS DECIMAL(18, 1))"
+
+
+KEPT = "abs(lateness_seconds) < 1800"
+
+LATENESS_BY_ROUTE_HOUR_SQL = LATENESS_CTES + f"""
+SELECT route_id, CAST(hour(timezone('America/Los_Angeles', received_at)) AS INTEGER) AS hour_of_day,
+       count(*) AS pings, {_r1("avg(lateness_seconds)")} AS mean_lateness_sec,
+       {_r1("quantile_cont(lateness_seconds, 0.5)")} AS median_lateness_sec,
+       {_r1("quantile_cont(lateness_seconds, 0.95)")} AS p95_lateness_sec
+FROM lat WHERE {KEPT} GROUP BY 1, 2
+"""
+
+LATENESS_BY_ROUTE_DIRECTION_SQL = LATENESS_CTES + f"""
+SELECT route_id, trip_direction_id AS direction_id, count(*) AS pings,
+       {_r1("avg(lateness_seconds)")} AS mean_lateness_sec,
+       {_r1("quantile_cont(lateness_seconds, 0.5)")} AS median_lateness_sec,
+       {_r1("quantile_cont(lateness_seconds, 0.95)")} AS p95_lateness_sec,
+       {_r1("min(lateness_seconds)")} AS min_lateness_sec, {_r1("max(lateness_seconds)")} AS max_lateness_sec
+FROM lat WHERE {KEPT} GROUP BY 1, 2
+"""
+
+LATENESS_BY_ROUTE_DAY_SQL = LATENESS_CTES + f"""
+SELECT route_id, service_date, count(*) FILTER (WHERE {KEPT}) AS pings,
+       count(*) FILTER (WHERE NOT ({KEPT})) AS trimmed_pings,
+       {_r1(f"avg(lateness_seconds) FILTER (WHERE {KEPT})")} AS mean_lateness_sec,
+       {_r1(f"quantile_cont(lateness_seconds, 0.5) FILTER (WHERE {KEPT})")} AS median_lateness_sec,
+       {_r1(f"quantile_cont(lateness_seconds, 0.95) FILTER (WHERE {KEPT})")} AS p95_lateness_sec
+FROM lat GROUP BY 1, 2 HAVING count(*) FILTER (WHERE {KEPT}) > 0
+"""
+
+LATENESS_BY_STOP_SEGMENT_SQL = LATENESS_CTES + f"""
+SELECT route_id, prev_stop_id AS from_stop_id, next_stop_id AS to_stop_id, count(*) AS pings,
+       {_r1("avg(lateness_seconds)")} AS mean_lateness_sec,
+       {_r1("quantile_cont(lateness_seconds, 0.5)")} AS median_lateness_sec
+FROM lat WHERE {KEPT} GROUP BY 1, 2, 3
+"""
+
+TRIP_RUN_LATENESS_SQL = LATENESS_CTES + f"""
+SELECT trip_id, service_date, any_value(route_id) AS route_id, count(DISTINCT vehicle_id) AS vehicles,
+       count(*) AS pings,
+       {_r1("arg_min(lateness_seconds, (received_at, ping_id))")} AS first_lateness_sec,
+       {_r1("arg_max(lateness_seconds, (received_at, ping_id))")} AS last_lateness_sec,
+       {_r1("avg(lateness_seconds)")} AS mean_lateness_sec, {_r1("max(lateness_seconds)")} AS max_lateness_sec
+FROM lat GROUP BY 1, 2
+"""
+
+ON_TIME_SHARE_BY_ROUTE_SQL = LATENESS_CTES + f"""
+SELECT route_id, count(*) AS pings, count(*) FILTER (WHERE lateness_seconds < -60) AS early,
+       count(*) FILTER (WHERE lateness_seconds BETWEEN -60 AND 300) AS on_time,
+       count(*) FILTER (WHERE lateness_seconds > 300) AS late,
+       CAST(round(CAST(count(*) FILTER (WHERE lateness_seconds BETWEEN -60 AND 300) AS DECIMAL(38, 12))
+                  / count(*), 4) AS DECIMAL(10, 4)) AS on_time_share
+FROM lat WHERE {KEPT} GROUP BY 1
+"""
+
+LATENESS_BY_VEHICLE_SQL = LATENESS_CTES + f"""
+SELECT vehicle_id, count(*) AS pings, count(DISTINCT (trip_id, service_date)) AS trip_runs,
+       count(*) FILTER (WHERE NOT ({KEPT})) AS outlier_pings,
+       {_r1(f"quantile_cont(lateness_seconds, 0.5) FILTER (WHERE {KEPT})")} AS median_lateness_sec
+FROM lat GROUP BY 1
+"""
+
+MOST_LATE_TRIP_RUNS_SQL = LATENESS_CTES + f"""
+SELECT trip_id, service_date, any_value(route_id) AS route_id, count(*) AS pings,
+       {_r1("quantile_cont(lateness_seconds, 0.5)")} AS median_lateness_sec
+FROM lat WHERE {KEPT} GROUP BY 1, 2 HAVING count(*) >= 5
+ORDER BY median_lateness_sec DESC, trip_id, service_date LIMIT 20
+"""
+
+TIMED_STOP_POSITIONS_SQL = LATENESS_CTES + """
+SELECT trip_id, stop_sequence, stop_id, fraction, arrival_seconds FROM timed
+"""
+
+PING_STOP_BRACKETS_SQL = LATENESS_CTES + """
+SELECT ping_id, trip_id, actual_fraction, prev_stop_sequence, pf AS prev_fraction, pa AS prev_arrival_seconds,
+       next_stop_sequence, nf AS next_fraction, na AS next_arrival_seconds
+FROM sched
+"""
+
+PING_CURRENT_STOP_SQL = LATENESS_CTES + """
+, cur AS (
+  SELECT l.ping_id, p.stop_id, p.stop_sequence
+  FROM located l JOIN progress p ON p.trip_id = l.trip_id AND p.fraction <= l.actual_fraction
+  QUALIFY row_number() OVER (PARTITION BY l.ping_id ORDER BY p.fraction DESC, p.stop_sequence DESC) = 1
+)
+SELECT l.ping_id, l.trip_id, l.actual_fraction, c.stop_id, c.stop_sequence AS current_stop_seq
+FROM located l LEFT JOIN cur c USING (ping_id)
+"""
+
+PING_STOP_FANOUT_SQL = LATENESS_CTES + """
+SELECT l.ping_id, l.vehicle_id, l.received_at, l.route_id, l.actual_fraction AS ping_fraction, p.stop_sequence,
+       p.stop_id, p.fraction AS stop_fraction
+FROM located l JOIN progress p ON p.trip_id = l.trip_id
+"""
+
+VEHICLE_BEARING_SQL = """
+WITH dp AS (SELECT DISTINCT ping_id, vehicle_id, trip_id, received_at,
+                   coalesce(start_date, CAST(timezone('America/Los_Angeles', received_at) AS DATE)) AS sd,
+                   vehicle_lon, vehicle_lat
+            FROM vehicle_positions WHERE vehicle_id <> ''),
+w AS (SELECT *, vehicle_lon - lag(vehicle_lon) OVER x AS dx, vehicle_lat - lag(vehicle_lat) OVER x AS dy
+      FROM dp WINDOW x AS (PARTITION BY vehicle_id, trip_id, sd ORDER BY received_at, ping_id))
+SELECT ping_id, vehicle_id, trip_id, received_at,
+       CASE WHEN NOT (dx = 0 AND dy = 0) THEN
+         (degrees(atan2(dx, dy)) + 360) - floor((degrees(atan2(dx, dy)) + 360) / 360) * 360 END AS bearing_deg
+FROM w
+"""
+
+OBSERVED_STOP_PASSAGES_SQL = LATENESS_CTES + """
+, pairs AS (
+  SELECT trip_id, service_date, lag(actual_fraction) OVER x AS f1, actual_fraction AS f2,
+         lag(received_at) OVER x AS t1, received_at AS t2
+  FROM located WINDOW x AS (PARTITION BY trip_id, service_date ORDER BY received_at, ping_id)
+), hits AS (
+  SELECT q.trip_id, q.service_date, p.stop_sequence, p.stop_id,
+         make_timestamp(epoch_us(q.t1) + CAST(round((p.fraction - q.f1) / (q.f2 - q.f1)
+                        * (epoch_us(q.t2) - epoch_us(q.t1))) AS BIGINT)) AS passed
+  FROM pairs q JOIN progress p ON p.trip_id = q.trip_id AND q.f1 < p.fraction AND p.fraction <= q.f2
+  WHERE q.f1 IS NOT NULL AND q.f1 < q.f2
+), firsts AS (
+  SELECT trip_id, service_date, stop_sequence, any_value(stop_id) AS stop_id, min(passed) AS passed_at
+  FROM hits GROUP BY 1, 2, 3
+)
+SELECT f.trip_id, f.service_date, f.stop_sequence, f.stop_id, CAST(f.passed_at AS TIMESTAMPTZ) AS passed_at,
+       CASE WHEN st.arrival_seconds IS NOT NULL THEN CAST(CAST(epoch_us(CAST(f.passed_at AS TIMESTAMPTZ))
+         - epoch_us(timezone('America/Los_Angeles', make_timestamp(epoch_us(CAST(f.service_date AS TIMESTAMP))
+             + st.arrival_seconds * 1000000))) AS DECIMAL(24, 0)) / 1000000 AS DECIMAL(18, 6)) END AS delay_seconds
+FROM firsts f LEFT JOIN st ON st.trip_id = f.trip_id AND st.stop_sequence = f.stop_sequence
+"""

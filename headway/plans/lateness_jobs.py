@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.operators import headways as H
 from headway.operators import lateness as L
 from headway.operators import motion as M
 from headway.operators import reports as R
@@ -13,6 +14,7 @@ from pyspark import StorageLevel
 from headway.operators.geometry import shape_lengths
 from headway.operators.locate import ShapeIndex
 from headway.operators.progress import timed_stop_positions, trip_stop_progress
+from headway.functions.timecols import service_date
 from headway.sources.tables import Dataset
 
 TZ = L.DEFAULT_TZ
@@ -195,6 +197,20 @@ def observed_stop_passages(spark: SparkSession, root: str) -> DataFrame:
     return M.observed_stop_passages(inp.located(), inp.progress(), inp.stop_times, inp.tz)
 
 
+def observed_headway_bunching(spark: SparkSession, root: str, bunch_share: float = H.DEFAULT_BUNCH_SHARE) -> DataFrame:
+    """Observed gaps between consecutive trip runs at each stop against the scheduled gaps of that day.
+
+    The schedule is expanded only for the service dates the pings cover.
+    """
+    inp = LatenessInputs(spark, root)
+    s = inp.ds.schedule
+    passages = M.observed_stop_passages(inp.located(), inp.progress(), inp.stop_times, inp.tz)
+    dates = inp.ds.pings.where(F.col("trip_id").isNotNull()).select(
+        service_date("start_date", "received_at", inp.tz).alias("service_date")).distinct()
+    events = H.scheduled_stop_events(inp.trips, inp.stop_times, s["calendar"], s["calendar_dates"], dates, inp.tz)
+    return H.observed_headways(passages, inp.trips, H.scheduled_event_headways(events), bunch_share)
+
+
 def off_route_pings(spark: SparkSession, root: str, max_offset_m: float = 100.0) -> DataFrame:
     """Pings farther than max_offset_m from their trip's shape."""
     return M.off_route_pings(LatenessInputs(spark, root).located(), max_offset_m)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import headways as H
+from headway.operators import inference as I
 from headway.operators import lateness as L
 from headway.operators import motion as M
 from headway.operators import reports as R
@@ -211,6 +212,14 @@ def observed_headway_bunching(spark: SparkSession, root: str, bunch_share: float
     return H.observed_headways(passages, inp.trips, H.scheduled_event_headways(events), bunch_share)
 
 
+def unassigned_ping_trip_inference(spark: SparkSession, root: str) -> DataFrame:
+    """Most likely scheduled trip run for every ping reported without a trip_id."""
+    inp = LatenessInputs(spark, root)
+    s = inp.ds.schedule
+    return I.infer_trips(inp.ds.pings, inp.trips, inp.shapes, inp.stop_times, s["calendar"], s["calendar_dates"],
+                         inp.intervals(), inp.tz, index=inp.index)
+
+
 def off_route_pings(spark: SparkSession, root: str, max_offset_m: float = 100.0) -> DataFrame:
     """Pings farther than max_offset_m from their trip's shape."""
     return M.off_route_pings(LatenessInputs(spark, root).located(), max_offset_m)

@@ -61,9 +61,12 @@ def lateness_by_route_direction(lateness_with_direction: DataFrame, bound: float
 def lateness_by_route_day(lateness: DataFrame, bound: float = DEFAULT_TRIM_SECONDS) -> DataFrame:
     """Per route and service date, with the count of rows the bound removed."""
     flagged = lateness.withColumn("_kept", F.abs(F.col("lateness_seconds")) < F.lit(bound))
-    counts = flagged.groupBy("route_id", "service_date").agg(F.count_if(~F.col("_kept")).alias("trimmed_pings"))
+    counts = flagged.groupBy(F.col("route_id").alias("_r"), F.col("service_date").alias("_d")).agg(
+        F.count_if(~F.col("_kept")).alias("trimmed_pings"))
     d = _distribution(flagged.where("_kept"), ["route_id", "service_date"], [0.5, 0.95])
-    out = d.join(counts, ["route_id", "service_date"], "inner")
+    # Null-safe keys: a trip without a route still forms its own (null, date) group.
+    on = d["route_id"].eqNullSafe(counts["_r"]) & d["service_date"].eqNullSafe(counts["_d"])
+    out = d.join(counts, on, "inner")
     return out.select("route_id", "service_date", F.col("n").alias("pings"), "trimmed_pings",
                       _r1("mean").alias("mean_lateness_sec"), _r1(MEDIAN).alias("median_lateness_sec"),
                       _r1(P95).alias("p95_lateness_sec"))
@@ -114,9 +117,9 @@ def lateness_by_vehicle(lateness: DataFrame, bound: float = DEFAULT_TRIM_SECONDS
         F.count_distinct("trip_id", "service_date").alias("trip_runs"),
         F.count_if(F.abs(F.col("lateness_seconds")) >= F.lit(bound)).alias("outlier_pings"))
     d = _distribution(trimmed(lateness, bound), ["vehicle_id"], [0.5]).select(
-        "vehicle_id", _r1(MEDIAN).alias("median_lateness_sec"))
-    return counts.join(d, "vehicle_id", "left").select("vehicle_id", "pings", "trip_runs", "outlier_pings",
-                                                       "median_lateness_sec")
+        F.col("vehicle_id").alias("_v"), _r1(MEDIAN).alias("median_lateness_sec"))
+    out = counts.join(d, counts["vehicle_id"].eqNullSafe(d["_v"]), "left")
+    return out.select("vehicle_id", "pings", "trip_runs", "outlier_pings", "median_lateness_sec")
 
 
 def most_late_trip_runs(lateness: DataFrame, k: int = 20, min_pings: int = 5,

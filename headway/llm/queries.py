@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import line_dedup, source_mix
+from headway.llm import decontamination, line_dedup, quality, source_mix
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,3 +25,16 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words each document gives to a mix whose sources weigh 1, 2, 3, repeating."""
     return source_mix.mix_sources(documents(spark, folder)).drop("source")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    return quality.judge_quality(documents(spark, folder))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which."""
+    found = decontamination.find_contamination(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.encode(names, "UTF-8"), 256).alias("items_sha256"), "contaminated")

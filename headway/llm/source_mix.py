@@ -64,20 +64,18 @@ def mix_sources(docs: DataFrame, share: float = 1.0, max_epochs: int = 3, seed:
     targets = (targets.withColumn("epochs", F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0)).cast("int"))
                .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")))
     running = Window.partitionBy("source").orderBy("key_slice")
-    ends = (slices.withColumn("before", F.sum("slice_size").over(running) - F.col("slice_size")).alias("s")
+    plan = (slices.withColumn("before", F.sum("slice_size").over(running) - F.col("slice_size")).alias("s")
             .join(targets.alias("t"), F.expr("s.source <=> t.source"))
-            .where("before < rest").groupBy("t.source")
-            .agg(F.max_by(F.struct("key_slice", "before"), "key_slice").alias("end")))
-    plan = (targets.alias("t").join(ends.alias("e"), F.expr("t.source <=> e.source"), "left")
-            .select(F.col("t.source").alias("plan_source"), "source_size", "target", "epochs", "rest",
-                    F.coalesce("end.key_slice", F.lit(-1)).alias("end_slice"), F.coalesce("end.before", F.lit(0)).alias("before")))
-    planned = sized.join(plan, F.expr("source <=> plan_source"))
+            .select(F.col("s.source").alias("plan_source"), F.col("key_slice").alias("plan_slice"), "source_size", "target",
+                    "epochs", "rest", "before", F.expr("before < rest and before + slice_size > rest").alias("budget_ends")))
+    # Source and slice together spread a source that holds a large part of all documents.
+    planned = sized.join(plan, F.expr("source <=> plan_source and key_slice = plan_slice"))
 
     columns = ["doc_id", "source", "size", "source_size", "target", "epochs"]
-    clear = planned.where("key_slice <> end_slice").select(
-        *columns, F.expr("epochs * size + if(key_slice < end_slice, size, 0)").alias("taken"))
-    in_order = Window.partitionBy("source").orderBy("draw_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    clear = planned.where("not budget_ends").select(
+        *columns, F.expr("epochs * size + if(before < rest, size, 0)").alias("taken"))
+    in_order = Window.partitionBy("source", "key_slice").orderBy("draw_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     room = F.round("rest").cast("long") - F.col("before") - F.coalesce(F.sum("size").over(in_order), F.lit(0))
-    cut = planned.where("key_slice = end_slice").select(
+    cut = planned.where("budget_ends").select(
         *columns, (F.col("epochs") * F.col("size") + F.greatest(F.lit(0), F.least("size", room))).alias("taken"))
     return clear.unionByName(cut)

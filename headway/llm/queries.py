@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import decontamination, line_dedup, quality, source_mix
+from headway.llm import decontamination, line_dedup, near_copies, quality, repeated_passages, source_mix
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +38,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.encode(names, "UTF-8"), 256).alias("items_sha256"), "contaminated")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their 3-word shingles."""
+    return near_copies.near_copies(documents(spark, folder), shingle_words=3, percent=90)
+
+
+def unrepeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the passages of 35 or more words that the corpus repeats."""
+    kept = repeated_passages.drop_repeated_passages(documents(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", text_digest().alias("kept_sha256"))

@@ -14,8 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Text per shard, which one task holds in memory.
+#: Text per shard, which one task holds in memory. Shards and ranges grow with the corpus, and packets with their
+#: product; far beyond some terabytes, give executors more memory and raise this.
 SHARD_BYTES = 6 << 20
+#: Text whose hashes one range sums up at once.
+RANGE_BYTES = 24 << 20
+#: A shard's packet for a range should stand for this much text at least, so that small corpora send few of them.
+PACKET_BYTES = 1 << 10
 SENT = "range int, round int, shard int, width int, keys binary, counts binary"
 ANSWERS = "shard int, round int, range int, sizes binary"
 
@@ -32,7 +37,8 @@ class Exchange:
         size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size")).first().size
         parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         shards = max(4 * parts, size // SHARD_BYTES + 1)
-        return Exchange(shards, max(parts, shards // 4), min(8, (int(size).bit_length() + 17) // 8))
+        ranges = max(size // RANGE_BYTES + 1, min(parts, size // (shards * PACKET_BYTES)))
+        return Exchange(shards, ranges, min(8, (int(size).bit_length() + 17) // 8))
 
     def deal(self, docs: DataFrame) -> DataFrame:
         return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(self.shards)).cast("int").alias("shard"))

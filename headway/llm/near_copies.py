@@ -25,6 +25,8 @@ from headway.llm.text_arrays import BLANK, FOLDED_CODES, prefix_sums, range_hash
 
 #: Sets per chunk of a large block.
 CHUNK = 512
+#: Parts into which the documents of one set of equal copies are spread when they look up their first copy.
+COPY_PARTS = 32
 
 
 def shingle_sets(texts: pa.ChunkedArray, length: int) -> list[np.ndarray]:
@@ -111,8 +113,12 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
              .withColumn("task", F.pmod(F.xxhash64("block", "one", "two"), F.lit(16 * parts))))
     components = connected_components(units.groupBy("task").applyInArrow(link, "a bigint, b bigint"))
 
-    alone = sets.where("digest is null or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    joined = (sets.where("digest is not null and doc_id is not null").select("doc_id", "n_shingles", "digest").join(firsts, "digest")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).cast("int")
+    copied = (sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+              .where("copies > 1").select("digest", "first_id", F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))).alias("part")))
+    alone = sets.where("digest is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    joined = (sets.where("digest is not null").select("doc_id", "n_shingles", "digest", part.alias("part"))
+              .join(copied, ["digest", "part"], "left").withColumn("first_id", F.coalesce("first_id", "doc_id"))
               .join(components, F.col("first_id") == F.col("node"), "left")
               .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")))
     return alone.unionByName(joined)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import decontamination, line_dedup, near_copies, quality, repeated_passages, source_mix
+from headway.llm import (decontamination, licenses, line_dedup, near_copies, private_data, quality, repeated_passages, source_mix,
+                         suffix_dedup, token_counts)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +50,35 @@ def unrepeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the passages of 35 or more words that the corpus repeats."""
     kept = repeated_passages.drop_repeated_passages(documents(spark, folder))
     return kept.select("doc_id", "n_words", "n_removed", text_digest().alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence sentences and the licences they make up, per document."""
+    return licenses.scan_licenses(documents(spark, folder))
+
+
+def text_without_earlier_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without the 50-byte strings that earlier documents hold."""
+    kept = suffix_dedup.drop_repeated_strings(documents(spark, folder))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokens_after_masking(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document before and after its addresses and numbers are masked."""
+    ranks = token_counts.rank_file()
+    edits = F.transform(private_data.base_spans(F.col("text")), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("<"), s["kind"], F.lit(">")).alias("new")))
+    counted = token_counts.count_tokens(documents(spark, folder).select("doc_id", "text", edits.alias("edits")), ranks)
+    masked = token_counts.apply_edits(counted.withColumn("n_tokens_before", F.col("n_tokens")).withColumn("n_edits", F.size("edits")), ranks)
+    return masked.select("doc_id", "n_tokens_before", "n_edits", F.col("n_tokens").alias("n_tokens_after"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data per document, with the terms that give it away."""
+    found = private_data.find_private_data(documents(spark, folder))
+
+    def places(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in private_data.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(F.encode(places("base"), "UTF-8"), 256).alias("base_sha256"), places("spans").alias("spans"))

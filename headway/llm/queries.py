@@ -80,5 +80,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def places(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in private_data.PATTERNS]
-    return found.select("doc_id", *counts, F.sha2(F.encode(places("base"), "UTF-8"), 256).alias("base_sha256"), places("spans").alias("spans"))
+    def number(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, private_data.PATTERNS), F.sha2(F.encode(places("base"), "UTF-8"), 256).alias("base_sha256"), places("spans").alias("spans"))

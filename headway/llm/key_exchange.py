@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 #: product; far beyond some terabytes, give executors more memory and raise this.
 SHARD_BYTES = 6 << 20
 #: Text whose hashes one range sums up at once.
-RANGE_BYTES = 24 << 20
+RANGE_BYTES = 4 << 20
 #: A shard's packet for a range should stand for this much text at least, so that small corpora send few of them.
 PACKET_BYTES = 1 << 10
 SENT = "range int, round int, shard int, width int, keys binary, counts binary"

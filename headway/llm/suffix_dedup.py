@@ -25,7 +25,7 @@ from headway.llm.text_arrays import BYTE_CODES, powers, prefix_sums, range_hashe
 
 GRAM = 20
 #: Suffixes whose strings are compared at a time.
-BATCH = 40_000
+BATCH = 10_000
 LAST_ID = (1 << 63) - 1
 
 RUNS = "range int, shard int, shared binary, rest binary, docs binary"
@@ -111,17 +111,20 @@ def first_documents(rows: np.ndarray, docs: np.ndarray, length: int) -> np.ndarr
     text = np.concatenate([rows[:, length:length + before], rows[:, :length]], 1)
     left, right = rows[:, -2].astype(int), rows[:, -1].astype(int)
     up, down = powers(text.shape[1] + 1)
-    sums = np.zeros((len(rows), text.shape[1] + 1), np.uint64)
-    np.cumsum(BYTE_CODES[text] * up[:-1], axis=1, out=sums[:, 1:])
+    start = before - np.arange(before + 1)
+    hashes = np.empty((len(rows), before + 1), np.uint64)
+    for at in range(0, len(rows), BATCH):  # a group of suffixes may be much larger than a batch
+        part = text[at:at + BATCH]
+        sums = np.zeros((len(part), text.shape[1] + 1), np.uint64)
+        np.cumsum(BYTE_CODES[part] * up[:-1], axis=1, out=sums[:, 1:])
+        hashes[at:at + BATCH] = mix((sums[:, start + length] - sums[:, start]) * down[start])
     firsts = np.repeat(docs[:, None], before + 1, 1)
     for back in range(before + 1):
         whole = np.flatnonzero((back <= left) & (length - back <= right))
         if not len(whole):
             continue
-        start = before - back
-        hashes = mix((sums[whole, start + length] - sums[whole, start]) * down[start])
-        order = np.argsort(hashes)
-        new = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
+        order = np.argsort(hashes[whole, back])
+        new = np.flatnonzero(np.concatenate([[True], np.diff(hashes[whole[order], back]) != 0]))
         least = np.minimum.reduceat(docs[whole[order]], new)
         firsts[whole[order], back] = np.repeat(least, np.diff(np.append(new, len(order))))
     return firsts

@@ -31,7 +31,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
                partition_col: str | None = None) -> None:
     """Append the rows whose key is not stored at ``path`` yet."""
     if _exists(spark, path):
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(rows.schema).parquet(path)  # an empty batch leaves a folder without files
         if partition_col:
             dates = [r[0] for r in rows.select(partition_col).distinct().collect()]
             stored = stored.where(F.col(partition_col).isin(dates))
@@ -52,7 +52,7 @@ def append_rejects(spark: SparkSession, rejects: DataFrame, quarantine_path: str
     """Append reject rows to the quarantine (key: poll_path, entity_index)."""
     keyed = rejects.withColumn("_entity", F.coalesce(F.col("entity_index"), F.lit(-1)))
     if _exists(spark, quarantine_path):
-        stored = spark.read.parquet(quarantine_path).select(
+        stored = spark.read.schema(rejects.schema).parquet(quarantine_path).select(
             "poll_path", F.coalesce(F.col("entity_index"), F.lit(-1)).alias("_entity")).distinct()
         keyed = keyed.join(stored, ["poll_path", "_entity"], "left_anti")
     keyed.drop("_entity").write.mode("append").parquet(quarantine_path)

@@ -114,7 +114,7 @@ def read_csv_snapshot(spark: SparkSession, folder: str, tables=SCHEDULE_TABLES)
     """
     missing = missing_snapshot_files(folder, tables)
     if missing:
-        raise FileNotFoundError(f"missing CSVs in {folder}: {', '.join(missing)}")
+        raise FileNotFoundError(f"the snapshot folder {folder} lacks {', '.join(missing)}")
     out = {}
     for t in tables:
         out[t] = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
@@ -165,7 +165,7 @@ def parse_text(c: Column, type_name: str) -> Column:
     if type_name == "date":
         return F.when(t.rlike(GTFS_DATE_PATTERN), F.try_to_date(t, "yyyyMMdd"))
     if type_name == "time":
-        h = F.regexp_extract(t, GTFS_TIME_PATTERN, 1).try_cast("bigint")
+        h = F.regexp_extract(t, GTFS_TIME_PATTERN, 1).try_cast("int").cast("bigint")
         m = F.regexp_extract(t, GTFS_TIME_PATTERN, 2).cast("bigint")
         s = F.regexp_extract(t, GTFS_TIME_PATTERN, 3).cast("bigint")
         secs = h * 3600 + m * 60 + s

@@ -42,12 +42,15 @@ def shape_polylines(shapes: DataFrame) -> DataFrame:
     """Each shape's points ordered by numeric sequence, with its vertex count.
 
     A shape is one bounded group (its own vertices), so it is assembled with one
-    aggregate per shape; repeated vertices are kept.
+    aggregate per shape; repeated vertices are kept. ``n_points`` counts all rows
+    of the shape, also those that lack a sequence number or coordinate and so
+    have no place on the line.
     """
-    pts = shape_vertices(shapes)
-    agg = pts.groupBy("shape_id").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "lon", "lat"))).alias("_pts"),
-        F.count(F.lit(1)).cast("int").alias("n_points"))
+    point = F.struct(F.col("shape_pt_sequence").alias("seq"), F.col("shape_pt_lon").alias("lon"),
+                     F.col("shape_pt_lat").alias("lat"))
+    placeable = F.expr("shape_pt_sequence is not null and shape_pt_lon is not null and shape_pt_lat is not null")
+    agg = shapes.where("shape_id is not null").groupBy("shape_id").agg(
+        F.array_sort(F.collect_list(F.when(placeable, point))).alias("_pts"), F.count("*").cast("int").alias("n_points"))
     return agg.select("shape_id",
                       F.transform("_pts", lambda p: F.struct(p["lon"].alias("lon"), p["lat"].alias("lat")))
                       .alias("geom"),
@@ -83,22 +86,6 @@ def shape_segments(shapes: DataFrame) -> DataFrame:
     return segs
 
 
-def shape_index(shapes: DataFrame) -> DataFrame:
-    """One row per shape with points: shape_id, line_len, n_points, first_lon, first_lat.
-
-    ``line_len`` is the planar length (0 for a one-point line); the first vertex
-    is the closest point of a line with no extent.
-    """
-    pts = shape_vertices(shapes)
-    first = pts.groupBy("shape_id").agg(
-        F.min(F.struct("seq", "lon", "lat")).alias("_first"), F.count(F.lit(1)).alias("n_points"))
-    lens = shape_segments(shapes).groupBy("shape_id").agg(F.max(F.col("cum_before") + F.col("seg_len"))
-                                                         .alias("line_len"))
-    return (first.join(lens, "shape_id", "left")
-            .select("shape_id", F.coalesce("line_len", F.lit(0.0)).alias("line_len"), "n_points",
-                    F.col("_first.lon").alias("first_lon"), F.col("_first.lat").alias("first_lat")))
-
-
 def shape_lengths(shapes: DataFrame) -> DataFrame:
     """Length of each shape: metres on the WGS84 ellipsoid, and planar degrees.
 

@@ -62,7 +62,7 @@ def located_pings(pings: DataFrame, trips: DataFrame, shapes: DataFrame, tz: str
     tr = trips.where(F.col("shape_id").isNotNull()).select(
         "trip_id", "route_id", "shape_id", F.col("direction_id").alias("trip_direction_id"))
     p = p.join(tr, "trip_id", "inner")
-    p = locate_on_shapes(p, shapes, key_cols=["ping_id"], shape_col="shape_id", lon_col="vehicle_lon",
+    p = locate_on_shapes(p, shapes, shape_col="shape_id", lon_col="vehicle_lon",
                          lat_col="vehicle_lat", method=method, index=index)
     return p.withColumn("service_date", service_date("start_date", "received_at", tz))
 

@@ -14,9 +14,10 @@ Two execution strategies give identical results:
   table is checked against a row bound, shipped once to every executor, and a
   vectorised NumPy kernel runs on the point batches where they already are.
   Points are never shuffled or grouped by shape, so a hot shape cannot skew it.
-* ``join``: the points are joined to the segments on ``shape_id`` and the best
-  segment is chosen with an aggregate. It needs no size bound; a hot shape is
-  split by adaptive skew-join handling.
+* ``spread``: points and vertices are dealt by shape and a salt, so that each
+  partition reads a shape's vertices before its points and runs the same kernel.
+  It needs no size bound: a task holds one shape's segments and one batch of
+  points, and a hot shape is spread over all its salts.
 """
 
 from __future__ import annotations
@@ -28,12 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headway.operators.geometry import shape_index, shape_segments, shape_vertices
+from headway.operators.geometry import shape_vertices
 
 # Largest segment table shipped to executors (about 80 bytes per segment).
 DEFAULT_MAX_BROADCAST_SEGMENTS = 2_000_000
 # Cells of the point-by-segment distance matrix evaluated at once per task.
 _KERNEL_CELLS = 131_072
+# Partitions over which the points of one shape are dealt when the segments are not shipped.
+_SALTS = 64
 
 LOCATE_FIELDS = [
     T.StructField("actual_fraction", T.DoubleType()),
@@ -42,38 +45,26 @@ LOCATE_FIELDS = [
 ]
 
 
-def _build_index(vertices: pd.DataFrame) -> dict:
-    """Per shape: its line facts and NumPy arrays of its non-degenerate segments.
+def _line(lon: np.ndarray, lat: np.ndarray) -> tuple:
+    """Length, first vertex and arrays of the non-degenerate segments of a line, from its ordered vertices."""
+    first = float(lon[0]), float(lat[0])
+    if len(lon) < 2:
+        return 0.0, *first, None
+    dx, dy = np.diff(lon), np.diff(lat)
+    len2 = dx * dx + dy * dy
+    seg_len = np.sqrt(len2)
+    ends = np.cumsum(seg_len)
+    cum = np.concatenate([[0.0], ends[:-1]])
+    keep = len2 > 0
+    segs = (lon[:-1][keep], lat[:-1][keep], dx[keep], dy[keep], len2[keep], seg_len[keep], cum[keep])
+    return float(ends[-1]), *first, segs if keep.any() else None
 
-    ``vertices`` holds shape_id, seq, lon, lat. Segment arithmetic and the
-    running sums are the same IEEE operations, in the same order, as
-    ``shape_segments`` performs in Spark, so both give identical values.
-    """
-    out = {}
+
+def _build_index(vertices: pd.DataFrame) -> dict:
+    """The line of every shape; ``vertices`` holds shape_id, seq, lon, lat."""
     v = vertices.sort_values(["shape_id", "seq", "lon", "lat"], kind="stable")
-    for sid, grp in v.groupby("shape_id", sort=False):
-        lon = grp["lon"].to_numpy(dtype=np.float64)
-        lat = grp["lat"].to_numpy(dtype=np.float64)
-        first_lon, first_lat = float(lon[0]), float(lat[0])
-        if len(lon) < 2:
-            out[sid] = [0.0, first_lon, first_lat, None]
-            continue
-        dx = lon[1:] - lon[:-1]
-        dy = lat[1:] - lat[:-1]
-        len2 = dx * dx + dy * dy
-        seg_len = np.sqrt(len2)
-        cum = np.empty_like(seg_len)
-        acc = 0.0
-        for i in range(len(seg_len)):
-            cum[i] = acc
-            acc = acc + seg_len[i]
-        line_len = float(acc)
-        keep = len2 > 0
-        segs = None
-        if keep.any():
-            segs = (lon[:-1][keep], lat[:-1][keep], dx[keep], dy[keep], len2[keep], seg_len[keep], cum[keep])
-        out[sid] = [line_len, first_lon, first_lat, segs]
-    return out
+    return {sid: _line(g["lon"].to_numpy(np.float64), g["lat"].to_numpy(np.float64))
+            for sid, g in v.groupby("shape_id", sort=False)}
 
 
 def locate_arrays(px: np.ndarray, py: np.ndarray, segs, line_len: float):
@@ -81,8 +72,7 @@ def locate_arrays(px: np.ndarray, py: np.ndarray, segs, line_len: float):
 
     Returns (fraction, closest_x, closest_y). ``segs`` holds the arrays
     (ax, ay, dx, dy, len2, seg_len, cum_before) of non-degenerate segments.
-    Work is done in cache-sized blocks with in-place arithmetic; the operation
-    order matches the Spark expressions of the join strategy exactly.
+    Work is done in cache-sized blocks with in-place arithmetic.
     """
     ax, ay, dx, dy, len2, seg_len, cum = segs
     n, k = len(px), len(ax)
@@ -119,72 +109,81 @@ def locate_arrays(px: np.ndarray, py: np.ndarray, segs, line_len: float):
     return frac, cx_out, cy_out
 
 
+def _place(lon: np.ndarray, lat: np.ndarray, line: tuple) -> np.ndarray:
+    """Fraction and closest position (three rows) of points on one line; NaN where a coordinate is missing."""
+    line_len, first_lon, first_lat, segs = line
+    out = np.full((3, len(lon)), np.nan)
+    known = ~(np.isnan(lon) | np.isnan(lat))
+    if segs is None:
+        out[:, known] = np.array([[0.0], [first_lon], [first_lat]])
+    else:
+        out[:, known] = locate_arrays(lon[known], lat[known], segs, line_len)
+    return out
+
+
+def _floats(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).astype(np.float64)
+
+
+def _with_places(points: pa.RecordBatch, places: np.ndarray) -> pa.RecordBatch:
+    extra = [pa.array(a, mask=np.isnan(a), type=pa.float64()) for a in places]
+    return pa.RecordBatch.from_arrays([*points.columns, *extra],
+                                      names=[*points.schema.names, *[f.name for f in LOCATE_FIELDS]])
+
+
 def _kernel(index_bc, shape_col: str, lon_col: str, lat_col: str):
     def run(batches):
         index = index_bc.value
         for batch in batches:
-            n = batch.num_rows
-            frac = np.full(n, np.nan)
-            cx = np.full(n, np.nan)
-            cy = np.full(n, np.nan)
-            if n:
-                shapes = batch.column(shape_col).to_pandas()
-                lon = batch.column(lon_col).to_numpy(zero_copy_only=False).astype(np.float64)
-                lat = batch.column(lat_col).to_numpy(zero_copy_only=False).astype(np.float64)
-                codes, uniques = pd.factorize(shapes)
-                order = np.argsort(codes, kind="stable")
-                bounds = np.searchsorted(codes[order], np.arange(len(uniques) + 1))
-                for k, sid in enumerate(uniques):
-                    info = index.get(sid)
-                    if info is None:
-                        continue
+            places = np.full((3, batch.num_rows), np.nan)
+            lon, lat = _floats(batch.column(lon_col)), _floats(batch.column(lat_col))
+            codes, uniques = pd.factorize(batch.column(shape_col).to_pandas())
+            order = np.argsort(codes, kind="stable")
+            bounds = np.searchsorted(codes[order], np.arange(len(uniques) + 1))
+            for k, sid in enumerate(uniques):
+                if sid in index:
                     rows = order[bounds[k]:bounds[k + 1]]
-                    rows = rows[~(np.isnan(lon[rows]) | np.isnan(lat[rows]))]
-                    line_len, first_lon, first_lat, segs = info
-                    if segs is None or line_len <= 0:
-                        frac[rows], cx[rows], cy[rows] = 0.0, first_lon, first_lat
-                    else:
-                        frac[rows], cx[rows], cy[rows] = locate_arrays(lon[rows], lat[rows], segs, line_len)
-            missing = np.isnan(frac)
-            extra = [pa.array(a, mask=missing, type=pa.float64()) for a in (frac, cx, cy)]
-            yield pa.RecordBatch.from_arrays(list(batch.columns) + extra,
-                                             names=list(batch.schema.names) + [f.name for f in LOCATE_FIELDS])
+                    places[:, rows] = _place(lon[rows], lat[rows], index[sid])
+            yield _with_places(batch, places)
     return run
 
 
-def _locate_join(points: DataFrame, shapes: DataFrame, key_cols: list[str], shape_col: str,
-                 lon_col: str, lat_col: str) -> DataFrame:
-    segs = shape_segments(shapes).where(F.col("len2") > 0).withColumnRenamed("shape_id", "_sid")
-    idx = shape_index(shapes).withColumnRenamed("shape_id", "_sid")
-    pts = points.join(idx, points[shape_col] == idx["_sid"], "inner")
-    cand = pts.join(segs.select("_sid", "seg_no", "ax", "ay", "dx", "dy", "len2", "seg_len", "cum_before"),
-                    "_sid", "inner")
-    x, y = F.col(lon_col), F.col(lat_col)
-    t = F.least(F.greatest(((x - F.col("ax")) * F.col("dx") + (y - F.col("ay")) * F.col("dy")) / F.col("len2"),
-                           F.lit(0.0)), F.lit(1.0))
-    cand = cand.withColumn("_t", t) \
-        .withColumn("_cx", F.col("ax") + F.col("_t") * F.col("dx")) \
-        .withColumn("_cy", F.col("ay") + F.col("_t") * F.col("dy"))
-    cand = cand.withColumn("_d2", (x - F.col("_cx")) * (x - F.col("_cx")) + (y - F.col("_cy")) * (y - F.col("_cy")))
-    cand = cand.withColumn("_along", F.col("cum_before") + F.col("_t") * F.col("seg_len"))
-    best = cand.groupBy(*key_cols).agg(F.min(F.struct("_d2", "seg_no", "_along", "_cx", "_cy")).alias("_b"))
-    best = best.select(*key_cols, F.col("_b._along").alias("_along"), F.col("_b._cx").alias("_bcx"),
-                       F.col("_b._cy").alias("_bcy"))
-    out = pts.join(best, key_cols, "left")
-    has_extent = F.col("_along").isNotNull() & (F.col("line_len") > 0)
-    frac = F.when(has_extent, F.least(F.col("_along") / F.col("line_len"), F.lit(1.0))).otherwise(F.lit(0.0))
-    out = out.withColumn("actual_fraction", frac) \
-        .withColumn("closest_lon", F.when(has_extent, F.col("_bcx")).otherwise(F.col("first_lon"))) \
-        .withColumn("closest_lat", F.when(has_extent, F.col("_bcy")).otherwise(F.col("first_lat")))
-    out = out.where(x.isNotNull() & y.isNotNull())
-    return out.select(*points.columns, "actual_fraction", "closest_lon", "closest_lat")
+def _locate_spread(points: DataFrame, shapes: DataFrame, shape_col: str, lon_col: str, lat_col: str) -> DataFrame:
+    """Locate points next to the vertices of their shape, whatever the number of shapes."""
+    names, lon_at, lat_at = points.columns, points.columns.index(lon_col), points.columns.index(lat_col)
+    salt = F.pmod(F.xxhash64(lon_col, lat_col), F.lit(_SALTS)).cast("int")
+    vertices = shape_vertices(shapes).select(
+        F.col("shape_id").alias("_shape"), F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("_salt"),
+        F.col("seq").alias("_seq"), F.col("lon").alias("_lon"), F.col("lat").alias("_lat"), F.lit(False).alias("_point"))
+    dealt = (points.withColumns({"_shape": F.col(shape_col), "_salt": salt, "_point": F.lit(True)})
+             .where("_shape is not null").unionByName(vertices, allowMissingColumns=True)
+             .repartition("_shape", "_salt").sortWithinPartitions("_shape", "_salt", "_point", "_seq", "_lon", "_lat"))
+
+    def run(batches):
+        group, vertices, line = None, [], None
+        for batch in batches:
+            shape, salts = batch.column("_shape").to_pylist(), batch.column("_salt").to_pylist()
+            is_point = batch.column("_point").to_numpy(zero_copy_only=False)
+            runs = list(zip(shape, salts, is_point.tolist()))
+            cuts = [i for i in range(len(runs)) if i == 0 or runs[i] != runs[i - 1]] + [len(runs)]
+            for start, end in zip(cuts, cuts[1:]):
+                part = batch.slice(start, end - start)
+                if runs[start][:2] != group:
+                    group, vertices, line = runs[start][:2], [], None
+                if not runs[start][2]:
+                    vertices.append((_floats(part.column("_lon")), _floats(part.column("_lat"))))
+                elif vertices:
+                    line = line or _line(*(np.concatenate(x) for x in zip(*vertices)))
+                    yield _with_places(part.select(names), _place(_floats(part.column(lon_at)), _floats(part.column(lat_at)), line))
+
+    return dealt.mapInArrow(run, T.StructType(points.schema.fields + LOCATE_FIELDS))
 
 
 class ShapeIndex:
     """Segment arrays of a shape table, built once and shipped to executors.
 
     The placeable vertices are read with one scan, checked against a row
-    bound first; ``fits`` is false beyond it and callers use the join strategy.
+    bound first; ``fits`` is false beyond it and callers use the spread strategy.
     """
 
     def __init__(self, shapes: DataFrame, max_segments: int = DEFAULT_MAX_BROADCAST_SEGMENTS):
@@ -200,27 +199,27 @@ class ShapeIndex:
         return self._bc
 
 
-def locate_on_shapes(points: DataFrame, shapes: DataFrame, key_cols: list[str], shape_col: str = "shape_id",
+def locate_on_shapes(points: DataFrame, shapes: DataFrame, shape_col: str = "shape_id",
                      lon_col: str = "lon", lat_col: str = "lat", method: str = "auto",
                      max_broadcast_segments: int = DEFAULT_MAX_BROADCAST_SEGMENTS,
                      index: ShapeIndex | None = None) -> DataFrame:
     """Add actual_fraction, closest_lon and closest_lat to points on their shapes.
 
     ``shapes`` is the typed shapes table. Points whose shape has no points, or
-    whose coordinates are null, are dropped. ``key_cols`` must identify a point
-    uniquely (the join strategy groups by them). ``method`` is 'auto',
-    'broadcast' or 'join'; 'auto' broadcasts when the segment count is at most
-    ``max_broadcast_segments`` and joins otherwise. A prebuilt ``index`` of the
-    same shapes saves collecting the segments again.
+    whose coordinates are null, are dropped; every other row gives one row,
+    repeated rows included. ``method`` is 'auto', 'broadcast' or 'spread'; 'auto'
+    broadcasts when the segment count is at most ``max_broadcast_segments`` and
+    spreads otherwise. A prebuilt ``index`` of the same shapes saves collecting
+    the segments again.
     """
-    if method not in ("auto", "broadcast", "join"):
+    if method not in ("auto", "broadcast", "spread"):
         raise ValueError(f"unknown locate method {method}")
-    if method != "join":
-        idx = index if index is not None else ShapeIndex(shapes, max_broadcast_segments)
-        if idx.fits:
-            schema = T.StructType(points.schema.fields + LOCATE_FIELDS)
-            located = points.mapInArrow(_kernel(idx.broadcast, shape_col, lon_col, lat_col), schema)
-            return located.where(F.col("actual_fraction").isNotNull())
-        if method == "broadcast":
-            raise ValueError("segment table exceeds the broadcast bound")
-    return _locate_join(points, shapes, key_cols, shape_col, lon_col, lat_col)
+    idx = None if method == "spread" else index or ShapeIndex(shapes, max_broadcast_segments)
+    if idx is not None and idx.fits:
+        schema = T.StructType(points.schema.fields + LOCATE_FIELDS)
+        located = points.mapInArrow(_kernel(idx.broadcast, shape_col, lon_col, lat_col), schema)
+    elif method == "broadcast":
+        raise ValueError("segment table exceeds the broadcast bound")
+    else:
+        located = _locate_spread(points, shapes, shape_col, lon_col, lat_col)
+    return located.where(F.col("actual_fraction").isNotNull())

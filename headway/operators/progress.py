@@ -25,7 +25,7 @@ def trip_stop_progress(stop_times: DataFrame, trips: DataFrame, stops: DataFrame
     st = st.join(tr, "trip_id", "inner")
     pts = stop_points(stops).select("stop_id", F.col("geom.lon").alias("lon"), F.col("geom.lat").alias("lat"))
     pairs = st.select("shape_id", "stop_id").distinct().join(pts, "stop_id", "inner")
-    located = locate_on_shapes(pairs, shapes, key_cols=["shape_id", "stop_id"], method=method, index=index)
+    located = locate_on_shapes(pairs, shapes, method=method, index=index)
     lengths = (lengths if lengths is not None else shape_lengths(shapes)).select("shape_id", "length_m")
     out = (st.join(located.select("shape_id", "stop_id", F.col("actual_fraction").alias("fraction")),
                    ["shape_id", "stop_id"], "inner")

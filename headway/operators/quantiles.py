@@ -21,7 +21,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -73,9 +73,13 @@ def distribution_from_counts(counts: DataFrame, group_cols: list[str], probs: li
         F.sum("_bc").over(wg).alias("n"), F.sum("_bs").over(wg).alias("_sum"),
         F.min("_bmin").over(wg).alias("_min"), F.max("_bmax").over(wg).alias("_max"),
         F.row_number().over(wg.orderBy("_b")).alias("_rn"))
+
+    def in_units(x: Column) -> Column:
+        """Unscaled values as decimal(38,12); a decimal division here would round to six places."""
+        return (x.cast("decimal(25,6)") * F.lit(Decimal(1).scaleb(-scale))).cast("decimal(38,12)")
+
     stats_cols = [
-        (F.col("_sum").cast("decimal(38,6)") / F.col("n").cast("decimal(20,0)") / F.lit(unit))
-        .cast("decimal(38,12)").alias("mean"),
+        in_units(F.col("_sum").cast("decimal(38,6)") / F.col("n").cast("decimal(20,0)")).alias("mean"),
         (F.col("_min").cast("decimal(38,0)") / F.lit(unit)).cast(f"decimal(38,{scale})").alias("min"),
         (F.col("_max").cast("decimal(38,0)") / F.lit(unit)).cast(f"decimal(38,{scale})").alias("max")]
     names = [_p_name(p) for p in probs]
@@ -117,8 +121,7 @@ def distribution_from_counts(counts: DataFrame, group_cols: list[str], probs: li
     outs = []
     for i, name in enumerate(names):
         lo, hi, fr = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_fr{i}")
-        val = (lo.cast("decimal(38,6)") + fr * (hi - lo).cast("decimal(38,6)")) / F.lit(unit)
-        outs.append(val.cast("decimal(38,12)").alias(name))
+        outs.append(in_units(lo.cast("decimal(38,6)") + fr * (hi - lo).cast("decimal(38,6)")).alias(name))
     return per_g.select(*[F.col(f"_tg.{c}").alias(c) for c in group_cols], "n", "mean", "min", "max", *outs)
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators import history as H
 from headway.operators.lateness import DEFAULT_TZ
+from headway.plans.store import dataset_store, written
 from headway.sources.tables import Dataset
 
 # Default lookup parameters for the jobs below (the operators take any values).
@@ -48,13 +50,15 @@ def replayed_ping_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ping_history_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """The history with each ping id once."""
-    return H.ping_history_dedup(Dataset(spark, root).pings)
+    """The history with each ping id once, written as a new table."""
+    return written(H.ping_history_dedup(Dataset(spark, root).pings),
+                   os.path.join(dataset_store(spark, root), "deduplicated_history"))
 
 
 def ping_history_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """The history with received_date, clustered for date-partitioned files."""
-    return H.ping_history_compaction(Dataset(spark, root).pings)
+    """The history in large files partitioned by received_date, written as a new table."""
+    return written(H.ping_history_compaction(Dataset(spark, root).pings),
+                   os.path.join(dataset_store(spark, root), "compacted_history"), "received_date")
 
 
 def vehicle_trip_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -17,20 +17,14 @@ from pyspark.sql import functions as F
 from headway.operators.history import utc_date
 from headway.plans.store import dataset_store
 from headway.sources.feed import decode_feed_polls, ping_rows, reject_rows
+from headway.sources.files import path_exists
 from headway.sources.tables import Dataset
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
                partition_col: str | None = None) -> None:
     """Append the rows whose key is not stored at ``path`` yet."""
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = spark.read.schema(rows.schema).parquet(path)  # an empty batch leaves a folder without files
         if partition_col:
             dates = [r[0] for r in rows.select(partition_col).distinct().collect()]
@@ -51,7 +45,7 @@ def append_pings(spark: SparkSession, pings: DataFrame, history_path: str) -> No
 def append_rejects(spark: SparkSession, rejects: DataFrame, quarantine_path: str) -> None:
     """Append reject rows to the quarantine (key: poll_path, entity_index)."""
     keyed = rejects.withColumn("_entity", F.coalesce(F.col("entity_index"), F.lit(-1)))
-    if _exists(spark, quarantine_path):
+    if path_exists(spark, quarantine_path):
         stored = spark.read.schema(rejects.schema).parquet(quarantine_path).select(
             "poll_path", F.coalesce(F.col("entity_index"), F.lit(-1)).alias("_entity")).distinct()
         keyed = keyed.join(stored, ["poll_path", "_entity"], "left_anti")

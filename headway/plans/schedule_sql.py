@@ -135,8 +135,10 @@ WITH sh AS (
   SELECT shape_id, TRY_CAST(trim(shape_pt_sequence) AS INTEGER) AS seq,
          TRY_CAST(trim(shape_pt_lon) AS DOUBLE) AS lon, TRY_CAST(trim(shape_pt_lat) AS DOUBLE) AS lat
   FROM shapes)
-SELECT shape_id, list({'lon': lon, 'lat': lat} ORDER BY seq, lon, lat) AS geom, CAST(count(*) AS INTEGER) AS n_points
-FROM sh WHERE shape_id IS NOT NULL AND seq IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL
+SELECT shape_id, coalesce(list({'lon': lon, 'lat': lat} ORDER BY seq, lon, lat)
+         FILTER (WHERE seq IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL), []) AS geom,
+       CAST(count(*) AS INTEGER) AS n_points
+FROM sh WHERE shape_id IS NOT NULL
 GROUP BY shape_id
 """
 

@@ -1,22 +1,29 @@
 """Where jobs keep what they publish: snapshots, the ping history, quarantine, stream state.
 
 The store lives in a shared folder: the ``spark.headway.store.dir`` setting
-when given, else a ``headway`` folder under the cluster's ``spark.checkpoint.dir``,
-else under the session's warehouse folder. Each dataset gets its own subfolder.
+when given, else a ``headway`` folder under the cluster's ``spark.checkpoint.dir``.
+Only a local session may fall back to its warehouse folder. Each dataset gets its own subfolder.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from headway.sources.files import file_version
+from headway.sources.tables import table_path
 
 STORE_CONF = "spark.headway.store.dir"
 
 
 def store_root(spark: SparkSession) -> str:
-    for key, suffix in ((STORE_CONF, ""), ("spark.checkpoint.dir", "headway"), ("spark.sql.warehouse.dir", "headway")):
+    places = [(STORE_CONF, ""), ("spark.checkpoint.dir", "headway")]
+    if spark.sparkContext.master.startswith("local["):
+        places.append(("spark.sql.warehouse.dir", "headway"))
+    for key, suffix in places:
         value = spark.conf.get(key, None)
         if value:
             return os.path.join(value.replace("file:", "", 1) if value.startswith("file:/") else value, suffix) \
@@ -26,5 +33,24 @@ def store_root(spark: SparkSession) -> str:
 
 def dataset_store(spark: SparkSession, root: str) -> str:
     """Store folder of one dataset folder (named after it, plus a short hash of its path)."""
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:8]
+    path = root if "://" in root else os.path.abspath(root)
+    tag = hashlib.sha1(path.encode()).hexdigest()[:8]
     return os.path.join(store_root(spark), f"{os.path.basename(os.path.normpath(root))}-{tag}")
+
+
+def stream_store(spark: SparkSession, root: str, table: str, job: str) -> str:
+    """Folder of a stream's output and progress over one stored table.
+
+    A table kept as one file gets a new folder when the file is replaced, so that old results are never
+    returned for it. A table kept as a folder grows by new files, and its streams resume.
+    """
+    version = file_version(spark, table_path(root, table))
+    return os.path.join(dataset_store(spark, root), job if version is None else f"{job}-{version}")
+
+
+def written(rows: DataFrame, folder: str, partition_col: str | None = None) -> DataFrame:
+    """Write the rows to a new table below ``folder`` and return a reader of it; earlier tables there stay."""
+    path = os.path.join(folder, uuid.uuid4().hex)
+    writer = rows.write.partitionBy(partition_col) if partition_col else rows.write
+    writer.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -172,13 +172,14 @@ def decode_feed_polls(polls: DataFrame) -> DataFrame:
 def ping_rows(decoded: DataFrame) -> DataFrame:
     """Ping history rows of decoded payloads, with replay-stable ping ids.
 
-    ping_id = (receive epoch milliseconds << 20) + entity index; received_at is
-    the landing time and feed_timestamp the header time in whole seconds.
+    ping_id is the hash of the payload's path, exclusive-ored with the entity's
+    index: distinct within a payload, and distinct across payloads that share a
+    landing time. received_at is the landing time and feed_timestamp the header
+    time in whole seconds.
     """
     p = decoded.where(F.col("kind") == "ping")
-    ms = F.floor(F.unix_micros("received_at") / 1000).cast("bigint")
     return p.select(
-        (F.shiftleft(ms, 20) + F.col("entity_index").cast("bigint")).alias("ping_id"),
+        F.xxhash64("poll_path").bitwiseXOR(F.col("entity_index").cast("bigint")).alias("ping_id"),
         "received_at",
         F.timestamp_seconds("feed_ts").alias("feed_timestamp"),
         "vehicle_id", "trip_id", "route_id",

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from headway.plans.ingest import ingest_payloads
 from headway.sources.feed import decode_feed_polls, feed_message_class, ping_rows, reject_rows
 
 T0 = dt.datetime(2026, 11, 6, 20, 0, 0, tzinfo=dt.timezone.utc)
@@ -62,18 +65,27 @@ def test_pings_and_rejects_account_for_every_vehicle_entity(spark):
     assert len(pings) == 4  # two good entities, landed twice
     assert len({p.ping_id for p in pings}) == 4
     first = [p for p in pings if p.trip_id == "t1" and p.received_at.replace(tzinfo=None) == T0.replace(tzinfo=None)][0]
-    ms = int(T0.timestamp() * 1000)
-    assert first.ping_id == (ms << 20) + 0
     assert first.vehicle_id == "v1" and first.route_id == "r1" and first.direction_id == 0
     assert first.start_date == dt.date(2026, 11, 6)
     assert first.current_status == "STOPPED_AT"
     assert abs(first.vehicle_lat - 47.5) < 1e-6 and first.geom.lon == first.vehicle_lon
-    second = [p for p in pings if p.trip_id == "t2"][0]
+    second = [p for p in pings if p.trip_id == "t2" and p.received_at == first.received_at][0]
     assert second.vehicle_id == "" and second.start_date is None and second.route_id is None
-    assert second.ping_id & ((1 << 20) - 1) == 2
+    assert first.ping_id ^ second.ping_id == 2  # entities 0 and 2 of one payload
 
 
 def test_decoding_is_stable_across_runs(spark):
     a = sorted(tuple(r) for r in ping_rows(decode_feed_polls(_polls(spark))).collect())
     b = sorted(tuple(r) for r in ping_rows(decode_feed_polls(_polls(spark))).collect())
     assert a == b
+
+
+def test_payloads_landed_at_one_time_are_all_kept_and_a_second_run_adds_nothing(spark, tmp_path):
+    polls = _polls(spark).withColumn("received_at", F.lit(T0))
+    history, refused = str(tmp_path / "history"), str(tmp_path / "refused")
+    for batch in (polls.where("poll_path = 'empty.pb'"), polls.where("poll_path = 'a.pb'"), polls, polls):
+        ingest_payloads(spark, batch, history, refused)
+    stored = spark.read.parquet(history)
+    assert stored.count() == stored.select("ping_id").distinct().count() == 4
+    assert {r.ping_id for r in stored.collect()} == {r.ping_id for r in ping_rows(decode_feed_polls(polls)).collect()}
+    assert spark.read.parquet(refused).count() == 5

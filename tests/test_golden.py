@@ -3,9 +3,12 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from headway.functions.timecols import seconds_to_interval
 from headway.operators import lateness as L
 from headway.operators import reports as R
+from headway.operators.locate import locate_on_shapes
 from headway.operators.progress import timed_stop_positions, trip_stop_progress
 
 UTC = dt.timezone.utc
@@ -64,8 +67,15 @@ def test_golden_lateness_and_reports(spark):
     assert list(diag.values()) == [10, 9, 8, 8, 1, 1]
 
 
-def test_join_and_broadcast_locate_agree(spark):
+def test_spread_and_broadcast_locate_agree(spark):
     shapes, stops, trips, st, pings = _tables(spark)
-    a = {r.ping_id: r.actual_fraction for r in L.located_pings(pings, trips, shapes, method="broadcast").collect()}
-    b = {r.ping_id: r.actual_fraction for r in L.located_pings(pings, trips, shapes, method="join").collect()}
-    assert a == b and len(a) == 8
+    # Other pings under one id, a missing position and a shape of a single point.
+    points = pings.select(F.lit(1).alias("ping_id"), F.lit("s1").alias("shape_id"), "vehicle_lon", "vehicle_lat")
+    points = points.unionByName(spark.createDataFrame(
+        [(2, "s1", None, 1.0), (3, "dot", 5.0, 5.0), (4, "none", 5.0, 5.0), (5, None, 5.0, 5.0)], "ping_id int, shape_id string, vehicle_lon double, vehicle_lat double"))
+    shapes = shapes.unionByName(spark.createDataFrame([("dot", 7.0, 8.0, 1)],
+        "shape_id string, shape_pt_lon double, shape_pt_lat double, shape_pt_sequence int"), allowMissingColumns=True)
+    a, b = (sorted(map(tuple, locate_on_shapes(points, shapes, lon_col="vehicle_lon", lat_col="vehicle_lat", method=m).collect()))
+            for m in ("broadcast", "spread"))
+    assert a == b and len(a) == pings.where("vehicle_lon is not null and vehicle_lat is not null").count() + 1
+    assert (3, "dot", 5.0, 5.0, 0.0, 7.0, 8.0) in a

@@ -30,9 +30,9 @@ def _write(folder, files):
             f.write(text)
 
 
-def test_missing_files_are_all_named(tmp_folder):
+def test_missing_files_are_all_named(spark, tmp_folder):
     _write(tmp_folder, {k: v for k, v in FILES.items() if k not in ("trips.txt", "shapes.txt")})
-    assert missing_snapshot_files(tmp_folder) == ["shapes.txt", "trips.txt"]
+    assert missing_snapshot_files(spark, tmp_folder) == ["shapes.txt", "trips.txt"]
 
 
 def test_csv_snapshot_loads_and_publishes(spark, tmp_folder):

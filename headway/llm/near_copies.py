@@ -25,7 +25,7 @@ from headway.llm.text_arrays import BLANK, FOLDED_CODES, prefix_sums, range_hash
 
 #: Sets per chunk of a large block.
 CHUNK = 512
-#: Parts into which the documents of one set of equal copies are spread when they look up their first copy.
+#: Parts into which the documents of one shingle, or of one set of equal copies, are spread when they look up the first.
 COPY_PARTS = 32
 
 
@@ -99,9 +99,15 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 
     firsts = sets.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     first_rows = sets.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    shared = first_rows.select("doc_id", F.explode("rare").alias("shingle"))
-    centres = shared.groupBy("shingle").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    blocks = stored(connected_components(shared.join(centres, "shingle").select(F.col("doc_id").alias("a"), "b")), "blocks")
+    # Documents are tied to the first of their part that has the shingle, and the firsts of all parts to each other,
+    # so that a shingle of very many documents is spread.
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).cast("int")
+    shared = first_rows.select("doc_id", part.alias("part"), F.explode("rare").alias("shingle"))
+    near = shared.groupBy("shingle", "part").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
+    far = near.groupBy("shingle").agg(F.min("b").alias("first"), F.max("b").alias("top")).where("first < top")
+    ties = (shared.join(near.where("b < last"), ["shingle", "part"]).select(F.col("doc_id").alias("a"), "b")
+            .unionByName(near.join(far, "shingle").select(F.col("b").alias("a"), F.col("first").alias("b"))))
+    blocks = stored(connected_components(ties), "blocks")
 
     chunks = F.ceil(F.col("members") / CHUNK).cast("int")
     sized = blocks.groupBy("component").agg(F.count("*").alias("members")).select("component", chunks.alias("chunks"))
@@ -113,7 +119,6 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
              .withColumn("task", F.pmod(F.xxhash64("block", "one", "two"), F.lit(16 * parts))))
     components = connected_components(units.groupBy("task").applyInArrow(link, "a bigint, b bigint"))
 
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).cast("int")
     copied = (sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
               .where("copies > 1").select("digest", "first_id", F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))).alias("part")))
     alone = sets.where("digest is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

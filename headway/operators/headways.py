@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from headway.functions.numeric import micros_to_seconds
 from headway.functions.timecols import (MICROS_PER_SECOND, interval_seconds, micros_between, service_day_wall_micros,
                                         wall_micros_to_instant)
-from headway.operators.calendar import active_service_dates
+from headway.operators.calendar import services_on
 from headway.operators.sequence import with_previous
 
 # Observed gap below this share of the scheduled gap marks a bunched pair.
@@ -37,12 +37,7 @@ def scheduled_stop_events(trips: DataFrame, stop_times: DataFrame, calendar: Dat
     Columns: trip_id, service_date, stop_sequence, stop_id, route_id,
     direction_id, scheduled_at.
     """
-    bounds = dates.agg(F.min("service_date").alias("lo"), F.max("service_date").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        runs = dates.select(F.lit(None).cast("string").alias("service_id"), "service_date").limit(0)
-    else:
-        runs = active_service_dates(calendar, calendar_dates, bounds["lo"], bounds["hi"]) \
-            .join(dates.distinct(), "service_date", "inner").select("service_id", "service_date")
+    runs = services_on(dates, calendar, calendar_dates)
     tr = trips.select("trip_id", "route_id", "direction_id", "service_id").join(runs, "service_id", "inner")
     st = stop_times.select("trip_id", "stop_sequence", "stop_id", interval_seconds("arrival_time").alias("_arr")) \
         .where(F.col("_arr").isNotNull())

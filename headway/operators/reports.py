@@ -8,13 +8,15 @@ rounded to one decimal, half away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.numeric import round_half_away
 from headway.functions.timecols import local_hour_of_day
 from headway.operators.lateness import DEFAULT_TRIM_SECONDS, DEFAULT_TZ
-from headway.operators.quantiles import grouped_distribution, percentile_column
+from headway.operators.quantiles import (distribution_from_counts, grouped_distribution, percentile_column,
+                                         value_counts)
 
 MEDIAN, P95 = percentile_column(0.5), percentile_column(0.95)
 
@@ -32,15 +34,34 @@ def _distribution(df: DataFrame, groups: list[str], probs: list[float]) -> DataF
     return grouped_distribution(df, groups, "lateness_seconds", probs)
 
 
+def route_summary(distribution: DataFrame) -> DataFrame:
+    """The route report's columns from per-route distributions of lateness."""
+    return distribution.select(
+        "route_id", F.col("n").cast("bigint").alias("pings"), _r1("mean").alias("mean_lateness_sec"),
+        _r1(MEDIAN).alias("median_lateness_sec"), _r1(P95).alias("p95_lateness_sec"),
+        _r1("min").alias("min_lateness_sec"), _r1("max").alias("max_lateness_sec"))
+
+
 def lateness_by_route(lateness: DataFrame, bound: float = DEFAULT_TRIM_SECONDS) -> DataFrame:
     """Per route: pings, mean, median, p95, min and max lateness, by median descending."""
-    d = _distribution(trimmed(lateness, bound), ["route_id"], [0.5, 0.95])
-    out = d.select("route_id", F.col("n").alias("pings"), _r1("mean").alias("mean_lateness_sec"),
-                   _r1(MEDIAN).alias("median_lateness_sec"), _r1(P95).alias("p95_lateness_sec"),
-                   _r1("min").alias("min_lateness_sec"), _r1("max").alias("max_lateness_sec"))
+    out = route_summary(_distribution(trimmed(lateness, bound), ["route_id"], [0.5, 0.95]))
     return out.orderBy(F.col("median_lateness_sec").desc(), F.col("route_id").asc())
 
 
+def lateness_by_route_and_origin(lateness: DataFrame, origin: str, bound: float = DEFAULT_TRIM_SECONDS) -> DataFrame:
+    """The route report, with the number of pings for which the boolean column ``origin`` holds as ``payload_pings``.
+
+    Both parts read one table of value counts, so lateness is computed once.
+    """
+    counts = value_counts(trimmed(lateness, bound), ["route_id", origin], "lateness_seconds") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    marked = counts.groupBy(F.col("route_id").alias("_r")).agg(
+        F.sum(F.when(F.col(origin), F.col("_c")).otherwise(0)).cast("bigint").alias("payload_pings"))
+    out = route_summary(distribution_from_counts(counts, ["route_id"], [0.5, 0.95]))
+    first, *rest = [c for c in out.columns if c != "pings"]
+    return out.join(marked, out["route_id"].eqNullSafe(marked["_r"])).select(first, "pings", "payload_pings", *rest)
+
+
 def lateness_by_route_hour(lateness: DataFrame, bound: float = DEFAULT_TRIM_SECONDS, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per route and local hour of receipt: pings, mean, median and p95."""
     df = trimmed(lateness, bound).withColumn("hour_of_day", local_hour_of_day("received_at", tz))
@@ -145,8 +166,3 @@ def approx_lateness_quantiles_by_route(lateness: DataFrame, bound: float = DEFAU
     return agg.select("route_id", "pings",
                       round_half_away(F.col("_q")[0], 1).cast("double").alias("approx_median_sec"),
                       round_half_away(F.col("_q")[1], 1).cast("double").alias("approx_p95_sec"))
-
-
-def window_rank(df: DataFrame, partition: list[str], order: list) -> DataFrame:
-    """Row number within partitions (helper for top-k per group reports)."""
-    return df.withColumn("_rank", F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))

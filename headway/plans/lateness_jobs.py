@@ -9,9 +9,11 @@ from headway.operators import headways as H
 from headway.operators import inference as I
 from headway.operators import lateness as L
 from headway.operators import motion as M
+from headway.operators import planning as P
 from headway.operators import reports as R
 from pyspark import StorageLevel
 
+from headway.operators.calendar import services_on
 from headway.operators.geometry import shape_lengths
 from headway.operators.locate import ShapeIndex
 from headway.operators.progress import timed_stop_positions, trip_stop_progress
@@ -27,12 +29,16 @@ class LatenessInputs:
     Schedule-derived lookups (shape index, shape lengths, stop progress, timed
     stops and their intervals) are built once and kept persisted, since several
     steps of one job read them. They scale with the schedule, not the history.
+    Given the tables of a published ``snapshot``, its stored stop progress is
+    read instead of placing the stops again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tz: str = TZ, extra_columns: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, root: str, tz: str = TZ, extra_columns: tuple[str, ...] = (),
+                 snapshot: dict[str, DataFrame] | None = None):
         self.ds = Dataset(spark, root)
         self.tz = tz
-        s = self.ds.schedule
+        self.snapshot = snapshot
+        s = snapshot or self.ds.schedule
         self.trips, self.shapes, self.stops, self.stop_times = s["trips"], s["shapes"], s["stops"], s["stop_times"]
         self.extra_columns = extra_columns
         self._cache: dict[str, object] = {}
@@ -54,6 +60,8 @@ class LatenessInputs:
                                index=self.index)
 
     def progress(self) -> DataFrame:
+        if self.snapshot:
+            return self.snapshot["trip_stop_progress"]
         return self._memo("progress", lambda: trip_stop_progress(
             self.stop_times, self.trips, self.stops, self.shapes, index=self.index, lengths=self.lengths()
         ).persist(StorageLevel.MEMORY_AND_DISK))
@@ -198,6 +206,40 @@ def observed_stop_passages(spark: SparkSession, root: str) -> DataFrame:
     return M.observed_stop_passages(inp.located(), inp.progress(), inp.stop_times, inp.tz)
 
 
+def _assigned_dates(inp: LatenessInputs) -> DataFrame:
+    """The service dates of pings that name a trip."""
+    return inp.ds.pings.where(F.col("trip_id").isNotNull()).select(
+        service_date("start_date", "received_at", inp.tz).alias("service_date")).distinct()
+
+
+def segment_running_times(spark: SparkSession, root: str) -> DataFrame:
+    """Observed against scheduled running times between timed stops, per hour of the day."""
+    inp = LatenessInputs(spark, root)
+    passages = M.observed_stop_passages(inp.located(), inp.progress(), inp.stop_times, inp.tz)
+    return P.segment_running_times(passages, inp.stop_times, inp.trips, inp.tz)
+
+
+def block_delay_carryover(spark: SparkSession, root: str) -> DataFrame:
+    """Delay handed from one trip of a block to the next because the layover was too short."""
+    inp = LatenessInputs(spark, root)
+    s = inp.ds.schedule
+    running = services_on(_assigned_dates(inp), s["calendar"], s["calendar_dates"])
+    return P.block_delay_carryover(R.trip_run_lateness(inp.lateness()), inp.trips, inp.stop_times, running)
+
+
+def arrival_prediction_accuracy(spark: SparkSession, root: str, max_offset_m: float = 100.0) -> DataFrame:
+    """Error of arrivals predicted from each vehicle's current lateness, by how far ahead they look.
+
+    Pings farther than ``max_offset_m`` from their shape are left out.
+    """
+    inp = LatenessInputs(spark, root)
+    located = M.with_offset(inp.located()).where(F.col("offset_m") <= F.lit(max_offset_m)).drop("offset_m") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    passages = M.observed_stop_passages(located, inp.progress(), inp.stop_times, inp.tz)
+    lateness = L.ping_lateness(located, tz=inp.tz, intervals=inp.intervals())
+    return P.arrival_prediction_accuracy(lateness, passages, inp.timed())
+
+
 def observed_headway_bunching(spark: SparkSession, root: str, bunch_share: float = H.DEFAULT_BUNCH_SHARE) -> DataFrame:
     """Observed gaps between consecutive trip runs at each stop against the scheduled gaps of that day.
 
@@ -206,8 +248,7 @@ def observed_headway_bunching(spark: SparkSession, root: str, bunch_share: float
     inp = LatenessInputs(spark, root)
     s = inp.ds.schedule
     passages = M.observed_stop_passages(inp.located(), inp.progress(), inp.stop_times, inp.tz)
-    dates = inp.ds.pings.where(F.col("trip_id").isNotNull()).select(
-        service_date("start_date", "received_at", inp.tz).alias("service_date")).distinct()
+    dates = _assigned_dates(inp)
     events = H.scheduled_stop_events(inp.trips, inp.stop_times, s["calendar"], s["calendar_dates"], dates, inp.tz)
     return H.observed_headways(passages, inp.trips, H.scheduled_event_headways(events), bunch_share)
 

@@ -37,7 +37,7 @@ WITH sh AS (
   LEFT JOIN (SELECT shape_id, max(cum_before + seg_len) AS line_len FROM seg GROUP BY shape_id) l USING (shape_id)
 ), tr AS (
   SELECT DISTINCT ON (trip_id) trip_id, route_id, shape_id, TRY_CAST(trim(direction_id) AS SMALLINT) AS direction_id,
-         service_id
+         service_id, block_id
   FROM trips WHERE trip_id IS NOT NULL
   ORDER BY trip_id, route_id NULLS FIRST, service_id NULLS FIRST, trip_short_name NULLS FIRST,
            trip_headsign NULLS FIRST, TRY_CAST(trim(direction_id) AS SMALLINT) NULLS FIRST, block_id NULLS FIRST,

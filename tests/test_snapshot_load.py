@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from headway.plans.snapshot import SnapshotRejected, current_snapshot_folder, load_snapshot, read_log
+from headway.plans.snapshot import (SnapshotRejected, current_snapshot_folder, load_csv_snapshot, load_snapshot,
+                                    read_log)
 from headway.sources.schedule import align_columns, missing_snapshot_files, read_csv_snapshot
 
 FILES = {
@@ -71,3 +72,18 @@ def test_violation_fails_and_keeps_previous_snapshot(spark, tmp_folder):
     log = {r.ingest_id: r.status for r in read_log(spark, store).collect()}
     assert log == {1: "completed", 2: "failed"}
     assert current_snapshot_folder(spark, store).endswith("load=1")
+
+
+def test_csv_load_profiles_every_declared_column(spark, tmp_folder):
+    src, bad, store = (os.path.join(tmp_folder, n) for n in ("src", "bad", "store"))
+    _write(src, FILES)
+    rows = {(r.table_name, r.column_name): (r.row_count, r.filled, r.distinct_values)
+            for r in load_csv_snapshot(spark, src, store).collect()}
+    assert len(rows) == 70
+    assert rows["stops", "stop_id"] == (3, 3, 3) and rows["stops", "parent_station"] == (3, 1, 1)
+    assert rows["stop_times", "arrival_time"] == (3, 2, 2) and rows["stop_times", "timepoint"] == (3, 0, 0)
+    _write(bad, FILES | {"trips.txt": "route_id,service_id,trip_id,shape_id\nNONE,WK,T1,SH\n"})
+    assert load_csv_snapshot(spark, bad, store).count() == 0
+    assert {r.ingest_id: r.status for r in read_log(spark, store).collect()} == {1: "completed", 2: "failed"}
+    with pytest.raises(FileNotFoundError, match="agency.txt, routes.txt"):
+        load_csv_snapshot(spark, os.path.join(tmp_folder, "nowhere"), store)

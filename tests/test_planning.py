@@ -56,15 +56,15 @@ def test_old_days_are_summarised_once_and_the_rest_is_kept(spark, store):
 
 def test_refresh_reports_landed_and_decoded_pings(spark, store):
     folder = data_dir("sf0.01")
-    first = adherence_refresh(spark, folder)
-    cols, got = spark_rows(first)
+    _, got = spark_rows(adherence_refresh(spark, folder))
     both = os.path.join(store, "both")
     polls = spark.read.parquet(os.path.join(folder, "feed_polls.parquet"))
     decoded = ping_rows(decode_feed_polls(polls)).withColumn("decoded", F.lit(True))
     landed = spark.read.parquet(os.path.join(folder, "vehicle_positions.parquet")).withColumn("decoded", F.lit(False))
     landed.unionByName(decoded).write.parquet(both)
     con = duckdb_over(folder)
-    con.execute(f"CREATE OR REPLACE VIEW vehicle_positions AS SELECT * FROM read_parquet('{both}/*.parquet')")
+    con.execute("CREATE OR REPLACE VIEW vehicle_positions AS "  # Spark's files hold the instants without a zone
+                f"SELECT * REPLACE (timezone('UTC', received_at) AS received_at) FROM read_parquet('{both}/*.parquet')")
     _, want = duck_rows(con, LATENESS_BY_ROUTE_SQL)
     _, parts = duck_rows(con, LATENESS_CTES + """
         SELECT route_id, count(*) FROM lat WHERE abs(lateness_seconds) < 1800

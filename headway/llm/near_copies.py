@@ -4,8 +4,9 @@
    shingles, so a document whose rarest ones are its own alone has no partner and drops out here.
 2. Documents with equal sets are joined to the first of them. Shared rare shingles tie the rest into blocks
    that no link can leave.
-3. Within each block, signature trees find the links. Large blocks are cut into chunks, and every pair of chunks
-   is a task of its own.
+3. Within each block, signature trees find the links. Large blocks are cut into chunks, which are first compared
+   with themselves and a few leaders of the block. That joins most near copies of one text, and only chunks whose
+   sets are still apart are then compared in pairs.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.components import connected_components
@@ -25,6 +26,8 @@ from headway.llm.text_arrays import BLANK, FOLDED_CODES, prefix_sums, range_hash
 
 #: Sets per chunk of a large block.
 CHUNK = 512
+#: Sets of a large block that are compared with all others first.
+LEADERS = 16
 #: Parts into which the documents of one shingle, or of one set of equal copies, are spread when they look up the first.
 COPY_PARTS = 32
 
@@ -43,6 +46,37 @@ def shingle_sets(texts: pa.ChunkedArray, length: int) -> list[np.ndarray]:
     return sets
 
 
+def chunk_of(node: str, chunks: str) -> Column:
+    return F.pmod(F.xxhash64(node), F.col(chunks)).cast("bigint")
+
+
+def first_units(blocks: DataFrame) -> DataFrame:
+    """Each chunk of the blocks (`node`, `block`, `chunks`) with itself and the leaders of its block."""
+    placed = blocks.withColumn("chunk", chunk_of("node", "chunks"))
+    leaders = placed.where(f"chunks > 1 and chunk < {LEADERS}").groupBy("block", "chunks", "chunk").agg(F.min("node").alias("node"))
+    leaders = leaders.select("node", "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks").cast("bigint") - 1)).alias("chunk"))
+    return placed.select("node", "block", "chunk").unionByName(leaders).select("*", F.col("chunk").alias("one"), F.col("chunk").alias("two"))
+
+
+def open_units(members: DataFrame) -> DataFrame:
+    """Pairs of chunks whose sets lie in different components, from (`node`, `block`, `component`).
+
+    A component of more than a chunk has chunks of its own, which need no comparison with each other; the small ones
+    of a block share chunks.
+    """
+    sizes = members.groupBy("block", "component").agg(F.count("*").alias("size"))
+    sizes = sizes.select("block", "component", "size", F.when(F.col("size") > CHUNK, F.col("component").cast("string")).otherwise("small").alias("kind"))
+    kinds = sizes.groupBy("block", "kind").agg(F.ceil(F.sum("size") / CHUNK).alias("chunks"))
+    chunk = F.xxhash64("kind", "number").alias("chunk")
+    pieces = kinds.select("block", "kind", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)).alias("number")).select("block", "kind", chunk)
+    others = pieces.select("block", F.col("kind").alias("other_kind"), F.col("chunk").alias("other"))
+    pairs = (pieces.join(others, "block").where("kind <> other_kind or kind = 'small'")
+             .select("block", "chunk", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two")))
+    placed = (members.join(sizes.select("block", "component", "kind"), ["block", "component"]).join(kinds, ["block", "kind"])
+              .withColumn("number", chunk_of("node", "chunks")).select("node", "block", chunk))
+    return placed.join(pairs, ["block", "chunk"]).select("node", "block", "chunk", "one", "two")
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles` and `component_id`.
 
@@ -111,13 +145,17 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 
     chunks = F.ceil(F.col("members") / CHUNK).cast("int")
     sized = blocks.groupBy("component").agg(F.count("*").alias("members")).select("component", chunks.alias("chunks"))
-    units = (blocks.join(sized, "component").join(first_rows.select(F.col("doc_id").alias("node"), "shingles"), "node")
-             .withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-             .select(F.col("node").alias("doc_id"), F.col("component").alias("block"), "chunk", "shingles",
-                     F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"))
-             .withColumn("task", F.pmod(F.xxhash64("block", "one", "two"), F.lit(16 * parts))))
-    components = connected_components(units.groupBy("task").applyInArrow(link, "a bigint, b bigint"))
+    sized = blocks.join(sized, "component").select("node", F.col("component").alias("block"), "chunks")
+
+    def links(units: DataFrame) -> DataFrame:
+        rows = (units.join(first_rows.select(F.col("doc_id").alias("node"), "shingles"), "node").withColumnRenamed("node", "doc_id")
+                .withColumn("task", F.pmod(F.xxhash64("block", "one", "two"), F.lit(16 * parts))))
+        return rows.groupBy("task").applyInArrow(link, "a bigint, b bigint")
+
+    formed = connected_components(links(first_units(sized)))
+    members = sized.where("chunks > 1").join(formed, "node", "left").select("node", "block", F.coalesce("component", "node").alias("component"))
+    components = connected_components(formed.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                      .unionByName(links(open_units(stored(members, "members")))))
 
     copied = (sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
               .where("copies > 1").select("digest", "first_id", F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))).alias("part")))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from headway.llm.components import connected_components
-from headway.llm.near_copies import near_copies
+from headway.llm.near_copies import near_copies, open_units
 from headway.llm.signature_tree import similar_links
 from small_corpus import SCHEMA, corpus, texts
 
@@ -38,6 +38,22 @@ def test_matches_all_pairs(spark, length, percent):
     assert len(set(expected.values())) < len(expected) - 10
 
 
+def test_only_chunks_that_are_still_apart_are_compared(spark):
+    joined = spark.range(5000).selectExpr("id node", "0L block", "0L component")
+    assert open_units(joined).count() == 0
+    apart = joined.unionByName(spark.createDataFrame([(5000, 0, 5000), (5001, 0, 5001)], joined.schema))
+    assert open_units(apart).count() == 5000 + 2 * (10 + 1)
+
+
+def test_large_group_of_near_copies(spark):
+    rng = random.Random(6)
+    template = [f"w{i}" for i in range(60)]
+    variants = [" ".join([*template, f"x{i}"]) for i in range(1200)]
+    others = [" ".join([*template[:30], *(f"y{rng.randrange(9)}{j}" for j in range(30))]) for _ in range(3)]
+    got = {r.doc_id // 3: r.component_id for r in near_copies(corpus(spark, variants + others)).collect()}
+    assert got == {i: 0 if i < 1200 else 3 * i for i in range(1203)}
+
+
 def test_trees_find_every_link():
     rng = random.Random(2)
     sets = []

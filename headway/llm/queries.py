@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import (decontamination, licenses, line_dedup, near_copies, private_data, quality, repeated_passages, source_mix,
-                         suffix_dedup, token_counts)
+from headway.llm import (decontamination, licenses, line_dedup, near_copies, private_data, quality, repeated_passages, sentence_pieces,
+                         source_mix, suffix_dedup, target_resampling, token_counts)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +86,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(number, private_data.PATTERNS), F.sha2(F.encode(places("base"), "UTF-8"), 256).alias("base_sha256"), places("spans").alias("spans"))
+
+
+def piece_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to.
+
+    `model` is the path of a merge-type model on the driver; without it, the one in the folder `TOKENIZER_DIR`.
+    """
+    with open(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        content = file.read()
+    encoded = sentence_pieces.encode_texts(documents(spark, folder).select("doc_id", "text"), content).drop("text")
+    decoded = sentence_pieces.decode_ids(encoded, content)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          text_digest("decoded").alias("decoded_sha256"), "same_as_library")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents that resembles the benchmark's texts most, drawn by importance weights."""
+    return target_resampling.resample_to_target(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

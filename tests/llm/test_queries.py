@@ -6,6 +6,7 @@ from headway.llm import queries
 PER_DOCUMENT = [
     queries.similar_documents, queries.license_scan, queries.text_without_earlier_strings, queries.unrepeated_words, queries.source_mixture,
     queries.tokens_after_masking, queries.repeated_lines, queries.quality_verdicts, queries.benchmark_contamination, queries.personal_data,
+    queries.piece_ids, queries.documents_like_benchmark,
 ]
 
 

@@ -99,6 +99,21 @@ DECODED_SCHEMA = T.StructType([
 ])
 
 
+#: Largest values that the ping columns hold. Messages can carry larger ones, which become null.
+LAST_SECOND = 253_402_300_799    # end of the year 9999
+SMALLINT_MAX, INT_MAX = (1 << 15) - 1, (1 << 31) - 1
+
+
+def _field(message, name: str, largest: int | None = None):
+    """A field's value, or None where it is absent or above ``largest``; text that is not UTF-8 keeps its readable part."""
+    if message is None or not message.HasField(name):
+        return None
+    value = getattr(message, name)
+    if isinstance(value, bytes):
+        return value.decode("utf-8", "replace")
+    return value if largest is None or value <= largest else None
+
+
 def decode_payload(poll_path: str, received_at, payload: bytes) -> list[dict]:
     """Ping and reject rows of one landed payload (see the module description)."""
     cls = feed_message_class()
@@ -108,8 +123,7 @@ def decode_payload(poll_path: str, received_at, payload: bytes) -> list[dict]:
     except Exception:
         return [{"kind": "reject", "poll_path": poll_path, "received_at": received_at, "entity_index": None,
                  "reason": "undecodable"}]
-    header = msg.header
-    feed_ts = int(header.timestamp) if header.HasField("timestamp") else None
+    feed_ts = _field(msg.header, "timestamp", LAST_SECOND)
     out = []
     for i, ent in enumerate(msg.entity):
         if not ent.HasField("vehicle"):
@@ -126,17 +140,14 @@ def decode_payload(poll_path: str, received_at, payload: bytes) -> list[dict]:
         pos = v.position
         out.append({
             **base, "kind": "ping", "feed_ts": feed_ts,
-            "vehicle_id": v.vehicle.id if v.vehicle.HasField("id") else "",
-            "trip_id": trip.trip_id if trip is not None and trip.HasField("trip_id") else None,
-            "route_id": trip.route_id if trip is not None and trip.HasField("route_id") else None,
-            "direction_id": int(trip.direction_id) if trip is not None and trip.HasField("direction_id") else None,
-            "start_date_text": trip.start_date if trip is not None and trip.HasField("start_date") else None,
-            "vehicle_lat": float(pos.latitude), "vehicle_lon": float(pos.longitude),
-            "bearing": float(pos.bearing) if pos.HasField("bearing") else None,
-            "speed": float(pos.speed) if pos.HasField("speed") else None,
-            "current_status": STOP_STATUS.get(int(v.current_status)) if v.HasField("current_status") else None,
-            "current_stop_seq": int(v.current_stop_sequence) if v.HasField("current_stop_sequence") else None,
-            "stop_id": v.stop_id if v.HasField("stop_id") else None,
+            "vehicle_id": _field(v.vehicle, "id") or "",
+            "trip_id": _field(trip, "trip_id"), "route_id": _field(trip, "route_id"),
+            "direction_id": _field(trip, "direction_id", SMALLINT_MAX),
+            "start_date_text": _field(trip, "start_date"),
+            "vehicle_lat": pos.latitude, "vehicle_lon": pos.longitude,
+            "bearing": _field(pos, "bearing"), "speed": _field(pos, "speed"),
+            "current_status": STOP_STATUS.get(_field(v, "current_status")),
+            "current_stop_seq": _field(v, "current_stop_sequence", INT_MAX), "stop_id": _field(v, "stop_id"),
         })
     return out
 

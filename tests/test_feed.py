@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from headway.plans.ingest import ingest_payloads
 from headway.sources.feed import decode_feed_polls, feed_message_class, ping_rows, reject_rows
+from headway.streaming.feed_stream import landed_poll_table_stream, start_payload_ingest
 
 T0 = dt.datetime(2026, 11, 6, 20, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -34,6 +35,8 @@ def _payload(entities, header_ts=1793995200):
                 v.vehicle.id = spec["vid"]
         if "status" in spec:
             v.current_status = spec["status"]
+        if "stop_sequence" in spec:
+            v.current_stop_sequence = spec["stop_sequence"]
     return msg.SerializeToString()
 
 
@@ -89,3 +92,34 @@ def test_payloads_landed_at_one_time_are_all_kept_and_a_second_run_adds_nothing(
     assert stored.count() == stored.select("ping_id").distinct().count() == 4
     assert {r.ping_id for r in stored.collect()} == {r.ping_id for r in ping_rows(decode_feed_polls(polls)).collect()}
     assert spark.read.parquet(refused).count() == 5
+
+
+def _out_of_range(spark):
+    # Made-up payloads: every number is valid in the message but too large for its column, and one id is not UTF-8.
+    big = {"vehicle": {"trip": {"trip_id": "t1", "direction_id": 70_000}, "pos": (47.5, -122.25), "vid": "QQ", "stop_sequence": 3_000_000_000}}
+    payloads = [_payload([big, {"vehicle": {"pos": (float("nan"), 1e30), "vid": "v2"}}], header_ts=ts) for ts in (1793995200, 1793995200_000_000, 2 ** 63)]
+    rows = [(f"{i}.pb", T0, bytes(p.replace(b"QQ", b"\xffQ"))) for i, p in enumerate(payloads)]
+    return spark.createDataFrame(rows, "poll_path string, received_at timestamp, payload binary")
+
+
+def test_values_too_large_for_their_column_become_null(spark):
+    decoded = decode_feed_polls(_out_of_range(spark))
+    pings = ping_rows(decoded).collect()
+    assert len(pings) == 6 and reject_rows(decoded).count() == 0
+    assert sum(p.feed_timestamp is not None for p in pings) == 2
+    first = [p for p in pings if p.trip_id == "t1"]
+    assert len(first) == 3 and all((p.direction_id, p.current_stop_seq, p.vehicle_id) == (None, None, "\ufffdQ") for p in first)
+
+
+def test_ingest_stream_goes_on_after_values_out_of_range(spark, tmp_path):
+    landed, history = str(tmp_path / "landed"), str(tmp_path / "history")
+
+    def ingest():
+        start_payload_ingest(landed_poll_table_stream(spark, landed), history, str(tmp_path / "refused"), str(tmp_path / "progress"),
+                             trigger={"availableNow": True}).awaitTermination()
+        return spark.read.parquet(history).count()
+
+    _out_of_range(spark).write.parquet(landed)
+    assert ingest() == 6
+    _polls(spark).write.mode("append").parquet(landed)
+    assert ingest() == 10

@@ -54,18 +54,40 @@ def value_counts(df: DataFrame, group_cols: list[str], value_col: str, scale: in
 
 def distribution_from_counts(counts: DataFrame, group_cols: list[str], probs: list[float], scale: int = 6,
                              bucket_units: int = 1_000_000) -> DataFrame:
-    """``grouped_distribution`` over value counts (group columns, ``_v``, ``_c``), such as a maintained state."""
-    unit = 10 ** scale
-    g = F.struct(*[F.col(c) for c in group_cols]).alias("_g")
+    """``grouped_distribution`` over value counts (group columns, ``_v``, ``_c``)."""
     # Both later steps read this aggregate; it is persisted so the upstream work
     # (and its shuffle) runs once. A lost block is recomputed from lineage.
-    per_value = counts.groupBy(g, "_v").agg(F.sum("_c").alias("_c")).persist(StorageLevel.MEMORY_AND_DISK)
+    per_value = counts.groupBy(*group_cols, "_v").agg(F.sum("_c").alias("_c")).persist(StorageLevel.MEMORY_AND_DISK)
+    return distribution_from_histogram(histogram(per_value, group_cols, bucket_units), per_value, group_cols, probs, scale, bucket_units)
+
+
+def bucket_of(bucket_units: int) -> Column:
+    return F.expr(f"div(_v - pmod(_v, {bucket_units}), {bucket_units})")
 
-    bucket = F.expr(f"div(_v - pmod(_v, {bucket_units}), {bucket_units})")
-    hist = per_value.withColumn("_b", bucket).groupBy("_g", "_b").agg(
-        F.sum("_c").alias("_bc"),
-        F.sum(F.col("_v").cast("decimal(38,0)") * F.col("_c")).alias("_bs"),
+
+def histogram(counts: DataFrame, group_cols: list[str], bucket_units: int = 1_000_000) -> DataFrame:
+    """Number, sum, minimum and maximum of the values per group and bucket; such histograms can be merged."""
+    return counts.withColumn("_b", bucket_of(bucket_units)).groupBy(*group_cols, "_b").agg(
+        F.sum("_c").alias("_bc"), F.sum(F.col("_v").cast("decimal(20,0)") * F.col("_c").cast("decimal(18,0)")).alias("_bs"),
         F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
+
+
+def merged_histogram(parts: DataFrame, group_cols: list[str]) -> DataFrame:
+    """One histogram from the rows of several."""
+    return parts.groupBy(*group_cols, "_b").agg(F.sum("_bc").alias("_bc"), F.sum("_bs").cast("decimal(38,0)").alias("_bs"),
+                                                F.min("_bmin").alias("_bmin"), F.max("_bmax").alias("_bmax"))
+
+
+def distribution_from_histogram(buckets: DataFrame, counts: DataFrame, group_cols: list[str], probs: list[float], scale: int = 6,
+                                bucket_units: int = 1_000_000) -> DataFrame:
+    """``grouped_distribution`` from a histogram and value counts, of which only the buckets with a wanted rank are used.
+
+    A value may have several rows in ``counts``.
+    """
+    unit = 10 ** scale
+    g = F.struct(*[F.col(c) for c in group_cols]).alias("_g")
+    hist = buckets.select(g, "_b", "_bc", "_bs", "_bmin", "_bmax")
+    bucket = bucket_of(bucket_units)
     wg = Window.partitionBy("_g")
     hist = hist.select(
         "_g", "_b", "_bc",
@@ -105,7 +127,8 @@ def distribution_from_counts(counts: DataFrame, group_cols: list[str], probs: li
     # Expand only the target buckets back to their values. The target table is
     # small (groups x percentiles x 2) and adaptive execution broadcasts it.
     wanted = tgt.select(F.col("_tg").alias("_g"), F.col("_tb").alias("_b")).distinct()
-    fine = per_value.withColumn("_b", bucket).join(wanted, ["_g", "_b"], "inner")
+    fine = counts.select(g, "_v", "_c", bucket.alias("_b")).join(wanted, ["_g", "_b"], "inner") \
+        .groupBy("_g", "_b", "_v").agg(F.sum("_c").alias("_c"))
     wb = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     fine = fine.withColumn("_cum2", F.sum("_c").over(wb))
     hit = fine.join(tgt, (fine["_g"] == tgt["_tg"]) & (fine["_b"] == tgt["_tb"])

@@ -14,68 +14,11 @@ from headway.operators import reports as R
 from pyspark import StorageLevel
 
 from headway.operators.calendar import services_on
-from headway.operators.geometry import shape_lengths
-from headway.operators.locate import ShapeIndex
-from headway.operators.progress import timed_stop_positions, trip_stop_progress
 from headway.functions.timecols import service_date
+from headway.plans.inputs import LatenessInputs
+from headway.plans.lateness_table import stored_lateness
 from headway.sources.tables import Dataset
 
-TZ = L.DEFAULT_TZ
-
-
-class LatenessInputs:
-    """The shared building blocks of every lateness job over one dataset.
-
-    Schedule-derived lookups (shape index, shape lengths, stop progress, timed
-    stops and their intervals) are built once and kept persisted, since several
-    steps of one job read them. They scale with the schedule, not the history.
-    Given the tables of a published ``snapshot``, its stored stop progress is
-    read instead of placing the stops again.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, tz: str = TZ, extra_columns: tuple[str, ...] = (),
-                 snapshot: dict[str, DataFrame] | None = None):
-        self.ds = Dataset(spark, root)
-        self.tz = tz
-        self.snapshot = snapshot
-        s = snapshot or self.ds.schedule
-        self.trips, self.shapes, self.stops, self.stop_times = s["trips"], s["shapes"], s["stops"], s["stop_times"]
-        self.extra_columns = extra_columns
-        self._cache: dict[str, object] = {}
-
-    def _memo(self, key: str, build):
-        if key not in self._cache:
-            self._cache[key] = build()
-        return self._cache[key]
-
-    @property
-    def index(self) -> ShapeIndex:
-        return self._memo("index", lambda: ShapeIndex(self.shapes))
-
-    def lengths(self) -> DataFrame:
-        return self._memo("lengths", lambda: shape_lengths(self.shapes).persist(StorageLevel.MEMORY_AND_DISK))
-
-    def located(self) -> DataFrame:
-        return L.located_pings(self.ds.pings, self.trips, self.shapes, self.tz, self.extra_columns,
-                               index=self.index)
-
-    def progress(self) -> DataFrame:
-        if self.snapshot:
-            return self.snapshot["trip_stop_progress"]
-        return self._memo("progress", lambda: trip_stop_progress(
-            self.stop_times, self.trips, self.stops, self.shapes, index=self.index, lengths=self.lengths()
-        ).persist(StorageLevel.MEMORY_AND_DISK))
-
-    def timed(self) -> DataFrame:
-        return self._memo("timed", lambda: timed_stop_positions(self.progress(), self.stop_times)
-                          .persist(StorageLevel.MEMORY_AND_DISK))
-
-    def intervals(self) -> DataFrame:
-        return self._memo("intervals", lambda: L.timed_intervals(self.timed()).persist(StorageLevel.MEMORY_AND_DISK))
-
-    def lateness(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        return L.ping_lateness(self.located(), tz=self.tz, keep=keep, intervals=self.intervals())
-
 
 def ping_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Lateness of every bracketed ping against its trip's interpolated schedule."""
@@ -84,12 +27,12 @@ def ping_lateness(spark: SparkSession, root: str) -> DataFrame:
 
 def lateness_by_route(spark: SparkSession, root: str, bound: float = L.DEFAULT_TRIM_SECONDS) -> DataFrame:
     """Trimmed per-route lateness distribution, by median descending."""
-    return R.lateness_by_route(LatenessInputs(spark, root).lateness(), bound)
+    return R.lateness_by_route(stored_lateness(spark, root), bound)
 
 
 def latest_ping_lateness(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The n most recent bracketed pings with schedule time and lateness."""
-    return L.latest_ping_lateness(LatenessInputs(spark, root).lateness(), n)
+    return L.latest_ping_lateness(stored_lateness(spark, root), n)
 
 
 def lateness_match_diagnostics(spark: SparkSession, root: str) -> DataFrame:
@@ -105,8 +48,8 @@ def ping_shape_location(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trip_stop_progress_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every stop time placed along its trip's shape."""
-    return LatenessInputs(spark, root).progress()
+    """Every stop time placed along its trip's shape, computed anew."""
+    return LatenessInputs(spark, root).placed_stops()
 
 
 def timed_stop_positions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -124,52 +67,49 @@ def ping_stop_brackets(spark: SparkSession, root: str) -> DataFrame:
 
 def lateness_by_route_hour(spark: SparkSession, root: str, bound: float = L.DEFAULT_TRIM_SECONDS) -> DataFrame:
     """Trimmed lateness per route and local hour of day."""
-    return R.lateness_by_route_hour(LatenessInputs(spark, root).lateness(), bound)
+    return R.lateness_by_route_hour(stored_lateness(spark, root), bound)
 
 
 def lateness_by_route_direction(spark: SparkSession, root: str, bound: float = L.DEFAULT_TRIM_SECONDS) -> DataFrame:
     """Trimmed lateness per route and the trip's travel direction."""
-    inp = LatenessInputs(spark, root)
-    lat = inp.lateness(keep=("trip_direction_id",))
-    return R.lateness_by_route_direction(lat.withColumnRenamed("trip_direction_id", "direction_id"), bound)
+    lateness = stored_lateness(spark, root).withColumnRenamed("trip_direction_id", "direction_id")
+    return R.lateness_by_route_direction(lateness, bound)
 
 
 def lateness_by_route_day(spark: SparkSession, root: str, bound: float = L.DEFAULT_TRIM_SECONDS) -> DataFrame:
     """Daily trimmed lateness per route and service date, with trimmed counts."""
-    return R.lateness_by_route_day(LatenessInputs(spark, root).lateness(), bound)
+    return R.lateness_by_route_day(stored_lateness(spark, root), bound)
 
 
 def lateness_by_stop_segment(spark: SparkSession, root: str, bound: float = L.DEFAULT_TRIM_SECONDS) -> DataFrame:
     """Trimmed lateness per route segment between consecutive timed stops."""
-    inp = LatenessInputs(spark, root)
-    lat = inp.lateness(keep=("prev_stop_id", "next_stop_id"))
-    return R.lateness_by_stop_segment(lat, bound)
+    return R.lateness_by_stop_segment(stored_lateness(spark, root), bound)
 
 
 def trip_run_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Per trip run: first, last, mean and max lateness, untrimmed."""
-    return R.trip_run_lateness(LatenessInputs(spark, root).lateness())
+    return R.trip_run_lateness(stored_lateness(spark, root))
 
 
 def on_time_share_by_route(spark: SparkSession, root: str, early_sec: float = 60, late_sec: float = 300,
                            bound: float = L.DEFAULT_TRIM_SECONDS) -> DataFrame:
     """Share of trimmed pings within [-early_sec, late_sec] per route."""
-    return R.on_time_share_by_route(LatenessInputs(spark, root).lateness(), early_sec, late_sec, bound)
+    return R.on_time_share_by_route(stored_lateness(spark, root), early_sec, late_sec, bound)
 
 
 def lateness_by_vehicle(spark: SparkSession, root: str, bound: float = L.DEFAULT_TRIM_SECONDS) -> DataFrame:
     """Per vehicle lateness summary across all its trips."""
-    return R.lateness_by_vehicle(LatenessInputs(spark, root).lateness(), bound)
+    return R.lateness_by_vehicle(stored_lateness(spark, root), bound)
 
 
 def most_late_trip_runs(spark: SparkSession, root: str, k: int = 20, min_pings: int = 5) -> DataFrame:
     """The k trip runs with the highest median lateness."""
-    return R.most_late_trip_runs(LatenessInputs(spark, root).lateness(), k, min_pings)
+    return R.most_late_trip_runs(stored_lateness(spark, root), k, min_pings)
 
 
 def approx_lateness_quantiles_by_route(spark: SparkSession, root: str) -> DataFrame:
     """Bounded-memory approximate per-route median and p95."""
-    return R.approx_lateness_quantiles_by_route(LatenessInputs(spark, root).lateness())
+    return R.approx_lateness_quantiles_by_route(stored_lateness(spark, root))
 
 
 def _located_with_distance(inp: LatenessInputs, extra=()) -> DataFrame:
@@ -224,7 +164,7 @@ def block_delay_carryover(spark: SparkSession, root: str) -> DataFrame:
     inp = LatenessInputs(spark, root)
     s = inp.ds.schedule
     running = services_on(_assigned_dates(inp), s["calendar"], s["calendar_dates"])
-    return P.block_delay_carryover(R.trip_run_lateness(inp.lateness()), inp.trips, inp.stop_times, running)
+    return P.block_delay_carryover(R.trip_run_lateness(stored_lateness(spark, root)), inp.trips, inp.stop_times, running)
 
 
 def arrival_prediction_accuracy(spark: SparkSession, root: str, max_offset_m: float = 100.0) -> DataFrame:

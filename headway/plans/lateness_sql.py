@@ -309,3 +309,23 @@ SELECT f.trip_id, f.service_date, f.stop_sequence, f.stop_id, CAST(f.passed_at A
              + st.arrival_seconds * 1000000))) AS DECIMAL(24, 0)) / 1000000 AS DECIMAL(18, 6)) END AS delay_seconds
 FROM firsts f LEFT JOIN st ON st.trip_id = f.trip_id AND st.stop_sequence = f.stop_sequence
 """
+
+# Each route's trimmed lateness in the last seven service dates and in the seven before.
+WEEKLY_LATENESS_CHANGE_SQL = LATENESS_CTES + """
+, kept AS (
+  SELECT route_id, service_date, lateness_seconds, max(service_date) OVER () AS last_date
+  FROM lat WHERE abs(lateness_seconds) < 1800
+), weeks AS (
+  SELECT route_id, service_date > last_date - 7 AS recent, lateness_seconds FROM kept WHERE service_date > last_date - 14
+), per_route AS (
+  SELECT route_id, count(*) FILTER (recent) AS recent_pings, count(*) FILTER (NOT recent) AS prior_pings,
+         CAST(round(CAST(quantile_cont(lateness_seconds, 0.5) FILTER (recent) AS DECIMAL(38, 12)), 1) AS DECIMAL(18, 1)) AS recent_median_sec,
+         CAST(round(CAST(quantile_cont(lateness_seconds, 0.5) FILTER (NOT recent) AS DECIMAL(38, 12)), 1) AS DECIMAL(18, 1)) AS prior_median_sec,
+         CAST(round(CAST(quantile_cont(lateness_seconds, 0.95) FILTER (recent) AS DECIMAL(38, 12)), 1) AS DECIMAL(18, 1)) AS recent_p95_sec,
+         CAST(round(CAST(quantile_cont(lateness_seconds, 0.95) FILTER (NOT recent) AS DECIMAL(38, 12)), 1) AS DECIMAL(18, 1)) AS prior_p95_sec
+  FROM weeks GROUP BY route_id
+)
+SELECT route_id, recent_pings, prior_pings, recent_median_sec, prior_median_sec,
+       recent_median_sec - prior_median_sec AS change_sec, recent_p95_sec, prior_p95_sec
+FROM per_route
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from headway.operators import lateness as L
 from headway.operators.reports import lateness_by_route_and_origin
 from headway.plans.ingest import ingest_payloads
-from headway.plans.lateness_jobs import LatenessInputs
+from headway.plans.inputs import LatenessInputs
 from headway.plans.snapshot import SnapshotRejected, load_snapshot, read_snapshot
 from headway.plans.store import stream_store
 from headway.sources.tables import Dataset

@@ -13,10 +13,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.sources.files import file_version
+from headway.sources.files import content_version, file_version, finished_tables
 from headway.sources.tables import table_path
 
 STORE_CONF = "spark.headway.store.dir"
+#: Tables from which stops are placed and lateness is computed.
+PLACING_TABLES = ("trips", "shapes", "stops", "stop_times")
+#: Raise this when stored results of earlier versions of the library must not be read any more.
+RESULTS_VERSION = 1
 
 
 def store_root(spark: SparkSession) -> str:
@@ -38,14 +42,32 @@ def dataset_store(spark: SparkSession, root: str) -> str:
     return os.path.join(store_root(spark), f"{os.path.basename(os.path.normpath(root))}-{tag}")
 
 
-def stream_store(spark: SparkSession, root: str, table: str, job: str) -> str:
+def stream_store(spark: SparkSession, root: str, table: str, job: str, uses_schedule: bool = False) -> str:
     """Folder of a stream's output and progress over one stored table.
 
+    A stream that places pings on the schedule starts afresh when the schedule has changed.
+
     A table kept as one file gets a new folder when the file is replaced, so that old results are never
     returned for it. A table kept as a folder grows by new files, and its streams resume.
     """
     version = file_version(spark, table_path(root, table))
-    return os.path.join(dataset_store(spark, root), job if version is None else f"{job}-{version}")
+    base = schedule_store(spark, root) if uses_schedule else dataset_store(spark, root)
+    return os.path.join(base, job if version is None else f"{job}-{version}")
+
+
+def schedule_store(spark: SparkSession, root: str) -> str:
+    """Folder for what is derived from the dataset's schedule as it is now; a changed schedule gets another one."""
+    version = content_version(spark, *(table_path(root, table) for table in PLACING_TABLES))
+    return os.path.join(dataset_store(spark, root), f"schedule-{version}-{RESULTS_VERSION}")
+
+
+def stored_once(spark: SparkSession, folder: str, build) -> DataFrame:
+    """The table stored below ``folder``; if there is none, the rows that ``build`` returns are stored first.
+
+    Jobs that start together may each store the same rows; all later ones read the same of these tables.
+    """
+    tables = finished_tables(spark, folder)
+    return spark.read.parquet(tables[0]) if tables else written(build(), folder)
 
 
 def written(rows: DataFrame, folder: str, partition_col: str | None = None) -> DataFrame:

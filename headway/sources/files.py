@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -22,3 +24,23 @@ def file_version(spark: SparkSession, path: str) -> str | None:
         return None
     status = system.getFileStatus(found)
     return None if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+
+
+def content_version(spark: SparkSession, *paths: str) -> str:
+    """A short name for what lies at the paths now: it changes when any file there is added, replaced or removed."""
+    found = []
+    for path in paths:
+        system, place = _located(spark, path)
+        files = system.listFiles(place, True) if system.exists(place) else None
+        while files and files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Tables directly below the folder whose writing was completed, in order of their names."""
+    system, place = _located(spark, folder)
+    statuses = system.listStatus(place) if system.exists(place) else []
+    tables = [status.getPath().toString() for status in statuses if status.isDirectory()]
+    return sorted(table for table in tables if path_exists(spark, f"{table}/_SUCCESS"))

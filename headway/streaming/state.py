@@ -10,11 +10,33 @@ or kept useful; older ones may be removed by retention.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: Stream state in RocksDB: on the executors' disks instead of their heaps, with only the changes saved per batch.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on disk. One resumed from a checkpoint stays with what it began with."""
+    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
+    try:
+        for key, value in STATE_ON_DISK.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,6 +68,11 @@ def merge_state(spark: SparkSession, folder: str, batch_id: int, new_rows: DataF
     return spark.read.parquet(out)
 
 
+def publish(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a report's new version beside the last, which its readers may still be reading."""
+    rows.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
+
+
 def read_current(spark: SparkSession, folder: str) -> DataFrame | None:
     path = latest_version(spark, folder, 1 << 62)
     return spark.read.parquet(path) if path else None
@@ -53,6 +80,7 @@ def read_current(spark: SparkSession, folder: str) -> DataFrame | None:
 
 def run_available(stream: DataFrame, each_batch, checkpoint: str) -> None:
     """Process everything available now through ``each_batch(df, batch_id)``, then stop."""
-    q: StreamingQuery = (stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-                         .trigger(availableNow=True).start())
+    with state_on_disk(stream.sparkSession):
+        q: StreamingQuery = (stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+                             .trigger(availableNow=True).start())
     q.awaitTermination()

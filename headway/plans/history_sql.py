@@ -123,3 +123,20 @@ h AS (SELECT CAST(make_timestamp(epoch_us(received_at)
 SELECT hour_start, local_hour, count(*) AS pings, count(DISTINCT v) AS vehicles
 FROM h GROUP BY GROUPING SETS ((hour_start, local_hour), ())
 """
+
+# Pings within 0.001 degrees of each stop per local hour; of repeated stop ids the smallest row counts.
+STOP_AREA_ACTIVITY_SQL = """
+WITH sp AS (
+  SELECT DISTINCT ON (stop_id) stop_id, TRY_CAST(trim(stop_lon) AS DOUBLE) AS x, TRY_CAST(trim(stop_lat) AS DOUBLE) AS y
+  FROM stops WHERE stop_id IS NOT NULL
+  ORDER BY stop_id, stop_name NULLS FIRST, TRY_CAST(trim(stop_lat) AS DOUBLE) NULLS FIRST,
+           TRY_CAST(trim(stop_lon) AS DOUBLE) NULLS FIRST
+), p AS (
+  SELECT DISTINCT ping_id, received_at, vehicle_id, trip_id, vehicle_lon, vehicle_lat FROM vehicle_positions
+)
+SELECT stop_id, CAST(hour(timezone('America/Los_Angeles', received_at)) AS INTEGER) AS hour_of_day, count(*) AS pings,
+       count(DISTINCT vehicle_id) FILTER (vehicle_id <> '') AS vehicles,
+       count(*) FILTER (trip_id IS NULL OR trip_id NOT IN (SELECT trip_id FROM trips WHERE trip_id IS NOT NULL)) AS unscheduled_pings
+FROM p JOIN sp ON abs(vehicle_lon - x) <= 0.001 AND abs(vehicle_lat - y) <= 0.001
+GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ from headway.operators import geometry as G
 from headway.operators import validate as V
 from headway.operators.lateness import DEFAULT_TZ, distinct_pings
 from headway.functions.timecols import service_date as service_date_of
+from headway.operators.ordered_stops import ordered_stop_progress
 from headway.operators.progress import trip_stop_progress
 from headway.operators.stations import stop_station_roots as station_roots
 from headway.sources.tables import Dataset
@@ -36,6 +37,12 @@ def shape_lengths(spark: SparkSession, root: str) -> DataFrame:
     return G.shape_lengths(Dataset(spark, root).schedule["shapes"])
 
 
+def ordered_stop_progress_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every stop time placed along its trip's shape in the order of service, so that loops get right positions."""
+    s = Dataset(spark, root).schedule
+    return ordered_stop_progress(s["stop_times"], s["trips"], s["stops"], s["shapes"])
+
+
 def stop_station_roots(spark: SparkSession, root: str) -> DataFrame:
     """Top-level station and depth of every stop."""
     return station_roots(Dataset(spark, root).schedule["stops"])

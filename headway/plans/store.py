@@ -76,3 +76,8 @@ def written(rows: DataFrame, folder: str, partition_col: str | None = None) -> D
     writer = rows.write.partitionBy(partition_col) if partition_col else rows.write
     writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def entries(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """All rows of the tables that ``written`` made below ``folder``, such as a log to which several jobs add at once."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +18,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return system.exists(found)
 
 
+def claimed(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it is there already, so that of several jobs only one gets it."""
+    system, place = _located(spark, path)
+    try:
+        return system.createNewFile(place)
+    except Py4JJavaError:
+        if system.exists(place):
+            return False
+        raise
+
+
 def file_version(spark: SparkSession, path: str) -> str | None:
     """Length and change time of a file, or None for a folder, which may grow, and for a missing path."""
     system, found = _located(spark, path)

@@ -2,6 +2,7 @@
 
 import math
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,22 @@ def test_old_days_are_summarised_once_and_the_rest_is_kept(spark, store):
         assert kept.select("ping_id").distinct().count() + sum(r[2] for r in want) == pings.select("ping_id").distinct().count()
 
 
+def test_late_pings_of_summarised_days_count_once(spark, store, tmp_path):
+    folder = str(tmp_path / "transit")
+    os.makedirs(folder)
+    for name in ("trips", "shapes", "stops", "stop_times"):
+        shutil.copy(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), folder)
+    pings = spark.read.parquet(os.path.join(data_dir("sf0.001"), "vehicle_positions.parquet"))
+    late = F.pmod(F.xxhash64("ping_id"), F.lit(10)) == 0
+    history, summary = os.path.join(folder, "vehicle_positions.parquet"), os.path.join(dataset_store(spark, folder), "retention", "summary")
+    pings.where(~late).write.parquet(history)
+    before = history_retention_rollup(spark, folder).agg(F.sum("pings")).first()[0]
+    pings.where(late).write.mode("append").parquet(history)
+    everything = history_retention_rollup(spark, folder).agg(F.sum("pings")).first()[0]
+    assert everything > before > 0
+    assert spark.read.parquet(summary).agg(F.sum("pings")).first()[0] == everything
+
+
 def test_refresh_reports_landed_and_decoded_pings(spark, store):
     folder = data_dir("sf0.01")
     _, got = spark_rows(adherence_refresh(spark, folder))

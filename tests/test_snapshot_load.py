@@ -1,6 +1,8 @@
 """Loading a GTFS CSV snapshot: drift handling, validation failures and publishing."""
 
+import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,7 +48,6 @@ def test_csv_snapshot_loads_and_publishes(spark, tmp_folder):
     assert status["route_short_name"] == "absent"
     names = {r.stop_id: r.stop_name for r in raw["stops"].collect()}
     assert names == {"S1": "Main & 1st, north", "S2": 'Say "hi"', "ST": "Station"}
-    import datetime as dt
     counts = {r.table_name: r.row_count for r in load_snapshot(spark, raw, store, "test", dt.date(2026, 1, 1)).collect()}
     assert counts["stop_times"] == 3 and counts["trip_stop_progress"] == 3 and counts["shape_polylines"] == 1
     again = {r.table_name: r.row_count for r in load_snapshot(spark, raw, store, "test", dt.date(2026, 1, 1)).collect()}
@@ -59,7 +60,6 @@ def test_csv_snapshot_loads_and_publishes(spark, tmp_folder):
 
 
 def test_violation_fails_and_keeps_previous_snapshot(spark, tmp_folder):
-    import datetime as dt
     src, bad, store = (os.path.join(tmp_folder, n) for n in ("src", "bad", "store"))
     _write(src, FILES)
     load_snapshot(spark, read_csv_snapshot(spark, src), store, "test", dt.date(2026, 1, 1))
@@ -74,6 +74,17 @@ def test_violation_fails_and_keeps_previous_snapshot(spark, tmp_folder):
     assert current_snapshot_folder(spark, store).endswith("load=1")
 
 
+def test_loads_started_together_both_complete(spark, tmp_folder):
+    src, store = os.path.join(tmp_folder, "src"), os.path.join(tmp_folder, "store")
+    _write(src, FILES)
+    days = [dt.date(2026, 1, 1), dt.date(2026, 1, 2)]
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda day: load_snapshot(spark, read_csv_snapshot(spark, src), store, "test", day), days))
+    log = {r.ingest_id: (r.status, r.snapshot_date) for r in read_log(spark, store).collect()}
+    assert sorted(log) == [1, 2] and sorted(log.values()) == [("completed", day) for day in days]
+    assert all(spark.read.parquet(os.path.join(store, "snapshots", f"load={n}", "stop_times")).count() == 3 for n in log)
+
+
 def test_csv_load_profiles_every_declared_column(spark, tmp_folder):
     src, bad, store = (os.path.join(tmp_folder, n) for n in ("src", "bad", "store"))
     _write(src, FILES)

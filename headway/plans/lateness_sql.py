@@ -329,3 +329,22 @@ SELECT route_id, recent_pings, prior_pings, recent_median_sec, prior_median_sec,
        recent_median_sec - prior_median_sec AS change_sec, recent_p95_sec, prior_p95_sec
 FROM per_route
 """
+
+# Trips without a usable shape, with the shape that most trips with the same stops use.
+BORROWED_SHAPES_SQL = LATENESS_CTES + """
+, pattern AS (SELECT trip_id, list(stop_id ORDER BY stop_sequence) AS stops FROM st GROUP BY trip_id)
+, t AS (SELECT tr.trip_id, tr.shape_id, stops, line.shape_id IS NOT NULL AS drawn FROM tr JOIN pattern USING (trip_id) LEFT JOIN line USING (shape_id))
+, best AS (SELECT stops, shape_id AS new_shape_id, count(*) AS n FROM t WHERE drawn GROUP BY stops, shape_id
+           QUALIFY row_number() OVER (PARTITION BY stops ORDER BY count(*) DESC, shape_id) = 1)
+SELECT t.trip_id, t.shape_id, new_shape_id, coalesce(n, 0) AS n FROM t LEFT JOIN best USING (stops) WHERE NOT drawn
+"""
+
+# Their pings and lateness, over a `trips` view that has the borrowed shapes, which the table `links` lists.
+RECOVERED_PINGS_SQL = LATENESS_CTES + """
+SELECT k.trip_id, k.shape_id, k.new_shape_id, k.n,
+       (SELECT count(DISTINCT ping_id) FROM vehicle_positions v WHERE v.trip_id = k.trip_id) AS pings,
+       (SELECT count(*) FROM lat WHERE lat.trip_id = k.trip_id) AS recovered,
+       (SELECT CAST(round(CAST(quantile_cont(lateness_seconds, 0.5) AS DECIMAL(38, 12)), 1) AS DECIMAL(18, 1))
+        FROM lat WHERE lat.trip_id = k.trip_id AND abs(lateness_seconds) < 1800) AS median
+FROM links k
+"""

@@ -20,7 +20,7 @@ STORE_CONF = "spark.headway.store.dir"
 #: Tables from which stops are placed and lateness is computed.
 PLACING_TABLES = ("trips", "shapes", "stops", "stop_times")
 #: Raise this when stored results of earlier versions of the library must not be read any more.
-RESULTS_VERSION = 1
+RESULTS_VERSION = 2
 
 
 def store_root(spark: SparkSession) -> str:

@@ -3,7 +3,7 @@
 For every point the closest point on its shape's polyline is found in planar
 (degree) geometry. Per segment A->B with ``t = clamp(dot(P-A, B-A)/|B-A|^2, 0, 1)``
 the candidate is ``A + t (B-A)``; the segment with the smallest squared distance
-wins, the earliest segment on a tie. The fraction is
+wins, the earliest segment on a tie; a tree of boxes finds it without visiting them all. The fraction is
 ``(cum_before + t |B-A|) / line_len``. Zero-length segments are ignored, and a
 line with no extent (one point, or one repeated point) gives fraction 0 at its
 first vertex.
@@ -12,7 +12,7 @@ Two execution strategies give identical results:
 
 * ``broadcast`` (default when the shape table is small enough): the segment
   table is checked against a row bound, shipped once to every executor, and a
-  vectorised NumPy kernel runs on the point batches where they already are.
+  vectorised NumPy kernel places the point batches where they already are.
   Points are never shuffled or grouped by shape, so a hot shape cannot skew it.
 * ``spread``: points and vertices are dealt by shape and a salt, so that each
   partition reads a shape's vertices before its points and runs the same kernel.
@@ -30,11 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.operators.geometry import shape_vertices
+from headway.operators.line_tree import LineTree
 
-# Largest segment table shipped to executors (about 80 bytes per segment).
+# Largest segment table shipped to executors (about 80 bytes per segment with its share of the boxes).
 DEFAULT_MAX_BROADCAST_SEGMENTS = 2_000_000
-# Cells of the point-by-segment distance matrix evaluated at once per task.
-_KERNEL_CELLS = 131_072
 # Partitions over which the points of one shape are dealt when the segments are not shipped.
 _SALTS = 64
 
@@ -45,80 +44,44 @@ LOCATE_FIELDS = [
 ]
 
 
-def _line(lon: np.ndarray, lat: np.ndarray) -> tuple:
-    """Length, first vertex and arrays of the non-degenerate segments of a line, from its ordered vertices."""
-    first = float(lon[0]), float(lat[0])
-    if len(lon) < 2:
-        return 0.0, *first, None
-    dx, dy = np.diff(lon), np.diff(lat)
-    len2 = dx * dx + dy * dy
-    seg_len = np.sqrt(len2)
-    ends = np.cumsum(seg_len)
-    cum = np.concatenate([[0.0], ends[:-1]])
-    keep = len2 > 0
-    segs = (lon[:-1][keep], lat[:-1][keep], dx[keep], dy[keep], len2[keep], seg_len[keep], cum[keep])
-    return float(ends[-1]), *first, segs if keep.any() else None
-
-
-def _build_index(vertices: pd.DataFrame) -> dict:
-    """The line of every shape; ``vertices`` holds shape_id, seq, lon, lat."""
+class Lines:
+    """Lines to place points on, numbered in the order in which their vertices (longitudes, latitudes) are given."""
+
+    def __init__(self, lines: list[tuple[np.ndarray, np.ndarray]]):
+        self.first = np.array([(lon[0], lat[0]) for lon, lat in lines]).reshape(-1, 2).T
+        self.length = np.zeros(len(lines))
+        segments, along = [], [np.empty((2, 0))]
+        for i, (lon, lat) in enumerate(lines):
+            dx, dy = np.diff(lon), np.diff(lat)
+            seg_len = np.sqrt(dx * dx + dy * dy)
+            ends = np.concatenate([[0.0], np.cumsum(seg_len)])
+            keep = seg_len > 0
+            self.length[i] = ends[-1]
+            segments.append(np.stack([lon[:-1], lat[:-1], dx, dy])[:, keep])
+            along.append(np.stack([ends[:-1], seg_len])[:, keep])
+        self.before, self.seg_len = np.concatenate(along, axis=1)
+        self.tree = LineTree(segments)
+
+    def place(self, line: np.ndarray, lon: np.ndarray, lat: np.ndarray) -> np.ndarray:
+        """Fraction and closest position (three rows) of points on their lines; NaN without a line (-1) or a finite coordinate."""
+        out = np.full((3, len(lon)), np.nan)
+        known = np.flatnonzero((line >= 0) & np.isfinite(lon) & np.isfinite(lat))
+        extent = self.length[line[known]] > 0
+        still, known = known[~extent], known[extent]
+        out[0, still], out[1:, still] = 0.0, self.first[:, line[still]]
+        if len(known):
+            segment, share = self.tree.nearest(line[known], lon[known], lat[known])
+            ax, ay, dx, dy = self.tree.segments[:, segment]
+            along = self.before[segment] + share * self.seg_len[segment]
+            out[:, known] = np.minimum(along / self.length[line[known]], 1.0), ax + share * dx, ay + share * dy
+        return out
+
+
+def _lines_of_shapes(vertices: pd.DataFrame) -> tuple[dict[str, int], Lines]:
+    """The number of every shape's line, and the lines; ``vertices`` holds shape_id, seq, lon, lat."""
     v = vertices.sort_values(["shape_id", "seq", "lon", "lat"], kind="stable")
-    return {sid: _line(g["lon"].to_numpy(np.float64), g["lat"].to_numpy(np.float64))
-            for sid, g in v.groupby("shape_id", sort=False)}
-
-
-def locate_arrays(px: np.ndarray, py: np.ndarray, segs, line_len: float):
-    """Vectorised closest-point search of points against one shape's segments.
-
-    Returns (fraction, closest_x, closest_y). ``segs`` holds the arrays
-    (ax, ay, dx, dy, len2, seg_len, cum_before) of non-degenerate segments.
-    Work is done in cache-sized blocks with in-place arithmetic.
-    """
-    ax, ay, dx, dy, len2, seg_len, cum = segs
-    n, k = len(px), len(ax)
-    frac = np.empty(n)
-    cx_out = np.empty(n)
-    cy_out = np.empty(n)
-    step = max(1, _KERNEL_CELLS // max(k, 1))
-    for s in range(0, n, step):
-        x = px[s:s + step, None]
-        y = py[s:s + step, None]
-        ex = x - ax
-        ey = y - ay
-        t = ex * dx
-        ey *= dy
-        t += ey
-        t /= len2
-        np.maximum(t, 0.0, out=t)
-        np.minimum(t, 1.0, out=t)
-        np.multiply(t, dx, out=ex)
-        ex += ax
-        np.subtract(x, ex, out=ex)
-        np.multiply(t, dy, out=ey)
-        ey += ay
-        np.subtract(y, ey, out=ey)
-        ex *= ex
-        ey *= ey
-        ex += ey
-        j = np.argmin(ex, axis=1)
-        tj = t[np.arange(len(j)), j]
-        along = cum[j] + tj * seg_len[j]
-        frac[s:s + step] = np.minimum(along / line_len, 1.0)
-        cx_out[s:s + step] = ax[j] + tj * dx[j]
-        cy_out[s:s + step] = ay[j] + tj * dy[j]
-    return frac, cx_out, cy_out
-
-
-def _place(lon: np.ndarray, lat: np.ndarray, line: tuple) -> np.ndarray:
-    """Fraction and closest position (three rows) of points on one line; NaN where a coordinate is missing."""
-    line_len, first_lon, first_lat, segs = line
-    out = np.full((3, len(lon)), np.nan)
-    known = ~(np.isnan(lon) | np.isnan(lat))
-    if segs is None:
-        out[:, known] = np.array([[0.0], [first_lon], [first_lat]])
-    else:
-        out[:, known] = locate_arrays(lon[known], lat[known], segs, line_len)
-    return out
+    shapes = {sid: (g["lon"].to_numpy(np.float64), g["lat"].to_numpy(np.float64)) for sid, g in v.groupby("shape_id", sort=False)}
+    return {sid: i for i, sid in enumerate(shapes)}, Lines(list(shapes.values()))
 
 
 def _floats(column: pa.Array) -> np.ndarray:
@@ -133,18 +96,11 @@ def _with_places(points: pa.RecordBatch, places: np.ndarray) -> pa.RecordBatch:
 
 def _kernel(index_bc, shape_col: str, lon_col: str, lat_col: str):
     def run(batches):
-        index = index_bc.value
+        numbers, lines = index_bc.value
         for batch in batches:
-            places = np.full((3, batch.num_rows), np.nan)
-            lon, lat = _floats(batch.column(lon_col)), _floats(batch.column(lat_col))
-            codes, uniques = pd.factorize(batch.column(shape_col).to_pandas())
-            order = np.argsort(codes, kind="stable")
-            bounds = np.searchsorted(codes[order], np.arange(len(uniques) + 1))
-            for k, sid in enumerate(uniques):
-                if sid in index:
-                    rows = order[bounds[k]:bounds[k + 1]]
-                    places[:, rows] = _place(lon[rows], lat[rows], index[sid])
-            yield _with_places(batch, places)
+            codes, shapes = pd.factorize(batch.column(shape_col).to_pandas())
+            line = np.array([*(numbers.get(sid, -1) for sid in shapes), -1])[codes]
+            yield _with_places(batch, lines.place(line, _floats(batch.column(lon_col)), _floats(batch.column(lat_col))))
     return run
 
 
@@ -173,8 +129,9 @@ def _locate_spread(points: DataFrame, shapes: DataFrame, shape_col: str, lon_col
                 if not runs[start][2]:
                     vertices.append((_floats(part.column("_lon")), _floats(part.column("_lat"))))
                 elif vertices:
-                    line = line or _line(*(np.concatenate(x) for x in zip(*vertices)))
-                    yield _with_places(part.select(names), _place(_floats(part.column(lon_at)), _floats(part.column(lat_at)), line))
+                    line = line or Lines([tuple(np.concatenate(x) for x in zip(*vertices))])
+                    places = line.place(np.zeros(part.num_rows, int), _floats(part.column(lon_at)), _floats(part.column(lat_at)))
+                    yield _with_places(part.select(names), places)
 
     return dealt.mapInArrow(run, T.StructType(points.schema.fields + LOCATE_FIELDS))
 
@@ -192,7 +149,7 @@ class ShapeIndex:
         self.fits = verts.num_rows <= max_segments
         self._bc = None
         if self.fits:
-            self._bc = shapes.sparkSession.sparkContext.broadcast(_build_index(verts.to_pandas()))
+            self._bc = shapes.sparkSession.sparkContext.broadcast(_lines_of_shapes(verts.to_pandas()))
 
     @property
     def broadcast(self):

@@ -106,22 +106,30 @@ def missing_snapshot_files(spark: SparkSession, folder: str, tables=SCHEDULE_TAB
     return [f"{t}.txt" for t in tables if not path_exists(spark, os.path.join(folder, f"{t}.txt"))]
 
 
+def has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """True if a quoted CSV field spans lines, which leaves a line with an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_snapshot(spark: SparkSession, folder: str, tables=SCHEDULE_TABLES) -> dict[str, DataFrame]:
     """Read a GTFS CSV snapshot folder; every column as text, nothing inferred.
 
-    Fails first, naming every missing file. Quoted fields may hold commas,
-    quotes and newlines; a quoted empty field stays an empty string while an
-    unquoted empty field is null.
+    Each ``<table>.txt`` is one file, or a folder of part files that all begin with the header. Fails first, naming
+    every missing one. Quoted fields may hold commas, quotes and newlines; a quoted empty field stays an empty string
+    while an unquoted empty field is null. Many tasks share a file unless it has newlines in fields.
     """
     missing = missing_snapshot_files(spark, folder, tables)
     if missing:
         raise FileNotFoundError(f"the snapshot folder {folder} lacks {', '.join(missing)}")
     out = {}
     for t in tables:
-        out[t] = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        path = os.path.join(folder, f"{t}.txt")
+        out[t] = (spark.read.option("header", True).option("escape", '"')
+                  .option("multiLine", has_line_breaks_in_fields(spark, path))
                   .option("mode", "FAILFAST").option("inferSchema", False)
                   .option("nullValue", UNUSED_NULL_MARKER)
-                  .csv(os.path.join(folder, f"{t}.txt")))
+                  .csv(path))
     return out
 
 

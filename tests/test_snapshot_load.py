@@ -38,6 +38,16 @@ def test_missing_files_are_all_named(spark, tmp_folder):
     assert missing_snapshot_files(spark, tmp_folder) == ["shapes.txt", "trips.txt"]
 
 
+def test_fields_with_line_breaks_and_files_in_parts(spark, tmp_folder):
+    split = {"stops.txt/a.csv": "\ufeffstop_id,stop_name\r\nS1,\"Say \"\"hi\"\"\"\r\nS2,\"\"\r\n", "stops.txt/b.csv": "\ufeffstop_id,stop_name\nS3,\n",
+             "trips.txt": "trip_id,trip_headsign\nT1,\"North\nvia \"\"Main\"\"\"\nT2,South\n"}
+    os.makedirs(os.path.join(tmp_folder, "stops.txt"))
+    _write(tmp_folder, split)
+    tables = read_csv_snapshot(spark, tmp_folder, ("stops", "trips"))
+    assert sorted(map(tuple, tables["stops"].collect())) == [("S1", 'Say "hi"'), ("S2", ""), ("S3", None)]
+    assert sorted(map(tuple, tables["trips"].collect())) == [("T1", 'North\nvia "Main"'), ("T2", "South")]
+
+
 def test_csv_snapshot_loads_and_publishes(spark, tmp_folder):
     src, store = os.path.join(tmp_folder, "src"), os.path.join(tmp_folder, "store")
     _write(src, FILES)

@@ -18,8 +18,3 @@ def round_half_away(c: Column, places: int, precision: int = 18) -> Column:
     decides a tie.
     """
     return F.round(c.cast("decimal(38,12)"), places).cast(f"decimal({precision},{places})")
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, or null when den is zero or null (no ANSI division error)."""
-    return F.when(den != 0, num / den)

@@ -219,9 +219,3 @@ def typed_snapshot(raw: dict[str, DataFrame], keyed: tuple[str, ...] = ()) -> di
         typed = type_table(align_columns(df, t)[0], t)
         out[t] = one_row_per_key(typed, t) if t in keyed else typed
     return out
-
-
-def read_typed_snapshot(spark: SparkSession, root: str, tables=SCHEDULE_TABLES,
-                        keyed: tuple[str, ...] = KEYED_FOR_ANALYSIS) -> dict[str, DataFrame]:
-    """Landed text snapshot under ``root``, aligned, typed and keyed for analysis."""
-    return typed_snapshot(read_landed_snapshot(spark, root, tables), keyed)

@@ -160,15 +160,19 @@ def _arrow_schema() -> pa.Schema:
     return pa.schema([pa.field(f.name, _ARROW_TYPES[f.dataType.simpleString()]) for f in DECODED_SCHEMA.fields])
 
 
+#: Decoded rows after which a task passes them on, however many payloads are still to come.
+ROWS_AT_ONCE = 5_000
+
+
 def _decode_batches(batches):
     schema = _arrow_schema()
     for batch in batches:
-        paths = batch.column("poll_path").to_pylist()
-        times = batch.column("received_at").to_pylist()
-        payloads = batch.column("payload").to_pylist()
         rows = []
-        for path, at, payload in zip(paths, times, payloads):
-            rows.extend(decode_payload(path, at, payload))
+        for poll in zip(*(batch.column(name) for name in ("poll_path", "received_at", "payload"))):
+            rows.extend(decode_payload(*(value.as_py() for value in poll)))
+            if len(rows) >= ROWS_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                rows = []
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from headway.plans.ingest import ingest_payloads
@@ -123,3 +124,19 @@ def test_ingest_stream_goes_on_after_values_out_of_range(spark, tmp_path):
     assert ingest() == 6
     _polls(spark).write.mode("append").parquet(landed)
     assert ingest() == 10
+
+
+def test_decoded_rows_are_passed_on_before_all_payloads_are_read():
+    from headway.sources import feed
+    cls = feed.feed_message_class()
+    message = cls()
+    message.header.gtfs_realtime_version = "2.0"
+    for i in range(1000):  # vehicles made up for this test
+        entity = message.entity.add(id=str(i))
+        entity.vehicle.vehicle.id = f"bus {i}"
+        entity.vehicle.position.latitude, entity.vehicle.position.longitude = 47.0, -122.0
+    at = pa.array([0] * 20, pa.timestamp("us", tz="UTC"))
+    polls = pa.RecordBatch.from_arrays([pa.array([f"poll {i}" for i in range(20)]), at, pa.array([message.SerializeToString()] * 20)],
+                                       names=["poll_path", "received_at", "payload"])
+    sizes = [b.num_rows for b in feed._decode_batches([polls])]
+    assert sum(sizes) == 20_000 and max(sizes) < feed.ROWS_AT_ONCE + 1000

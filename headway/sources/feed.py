@@ -160,6 +160,8 @@ def _arrow_schema() -> pa.Schema:
     return pa.schema([pa.field(f.name, _ARROW_TYPES[f.dataType.simpleString()]) for f in DECODED_SCHEMA.fields])
 
 
+#: Payloads in a partition that is decoded, about; a batch of them goes to Python whole, and large feeds take hundreds of kilobytes each.
+PAYLOADS_PER_PARTITION = 100
 #: Decoded rows after which a task passes them on, however many payloads are still to come.
 ROWS_AT_ONCE = 5_000
 
@@ -179,9 +181,13 @@ def _decode_batches(batches):
 def decode_feed_polls(polls: DataFrame) -> DataFrame:
     """Decode landed payloads (poll_path, received_at, payload) into ping and reject rows.
 
-    ``kind`` is 'ping' or 'reject'; reject rows carry entity_index and reason.
+    ``kind`` is 'ping' or 'reject'; reject rows carry entity_index and reason. Payloads of a stored table are dealt out first: a
+    file is often read by a single task, which would decode all of it.
     """
-    return polls.select("poll_path", "received_at", "payload").mapInArrow(_decode_batches, DECODED_SCHEMA)
+    polls = polls.select("poll_path", "received_at", "payload")
+    if not polls.isStreaming:
+        polls = polls.repartition(polls.count() // PAYLOADS_PER_PARTITION + 1, "poll_path")
+    return polls.mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 def ping_rows(decoded: DataFrame) -> DataFrame:

@@ -140,3 +140,12 @@ def test_decoded_rows_are_passed_on_before_all_payloads_are_read():
                                        names=["poll_path", "received_at", "payload"])
     sizes = [b.num_rows for b in feed._decode_batches([polls])]
     assert sum(sizes) == 20_000 and max(sizes) < feed.ROWS_AT_ONCE + 1000
+
+
+def test_payloads_of_one_file_are_decoded_by_many_tasks(spark):
+    # Made-up feed messages: 450 polls that all lie in one partition.
+    polls = spark.createDataFrame([(f"p{i}", T0, _payload([{"vehicle": {"pos": (47.5, -122.5), "vid": "v"}}])) for i in range(450)],
+                                  "poll_path string, received_at timestamp, payload binary").coalesce(1)
+    tasks = decode_feed_polls(polls).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 450
+    assert len(tasks) == 5 and max(r["count"] for r in tasks) < 200

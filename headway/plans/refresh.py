@@ -24,7 +24,7 @@ REPORT_SCHEMA = ("route_id string, pings bigint, payload_pings bigint, mean_late
 def stored_pings(spark: SparkSession, root: str, ingested: str) -> DataFrame:
     """The landed history, each ping id once, with the ping rows decoded from payloads (``from_payload``)."""
     columns = ["ping_id", "received_at", "vehicle_id", "trip_id", "start_date", "vehicle_lon", "vehicle_lat"]
-    landed = L.distinct_pings(Dataset(spark, root).pings, columns).withColumn("from_payload", F.lit(False))
+    landed = L.stored_pings_once(Dataset(spark, root).pings, columns).withColumn("from_payload", F.lit(False))
     schema = landed.select(*columns).schema
     decoded = spark.read.schema(schema).parquet(ingested).select(*columns).withColumn("from_payload", F.lit(True))
     return landed.unionByName(decoded)

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from headway.operators.joins import shuffled_if_large
+from headway.operators.joins import dealt_by, shuffled_if_large
 from headway.sources.tables import Dataset
 
 
@@ -27,3 +27,9 @@ def test_large_schedule_tables_are_not_broadcast(spark, tmp_folder, capsys):
     pings = spark.range(9_000_000).select(F.format_string("T%d", "id").alias("trip_id"))
     stop_times = Dataset(spark, tmp_folder).schedule["stop_times"].select("trip_id", "stop_sequence")
     assert "SortMergeJoin" in _plan(pings.join(stop_times, "trip_id"), capsys)
+
+
+def test_larger_tables_get_more_partitions_not_larger_ones(spark):
+    rows = spark.range(2_000_000).select((F.col("id") % 5000).alias("trip"))
+    sizes = [r["count"] for r in dealt_by(rows, "trip", rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_000_000 and len(sizes) == 11 and max(sizes) < 300_000

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from headway.operators.joins import dealt_by, shuffled_if_large
+from headway.operators.joins import broadcast_if_small, dealt_by, shuffled_if_large
 from headway.sources.tables import Dataset
 
 
@@ -33,3 +33,10 @@ def test_larger_tables_get_more_partitions_not_larger_ones(spark):
     rows = spark.range(2_000_000).select((F.col("id") % 5000).alias("trip"))
     sizes = [r["count"] for r in dealt_by(rows, "trip", rows).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2_000_000 and len(sizes) == 11 and max(sizes) < 300_000
+
+
+def test_lookups_of_many_rows_stay_out_of_the_driver(spark, capsys):
+    trips = spark.range(600_000).select(F.format_string("T%d", "id").alias("trip_id"))
+    pings = spark.range(9_000_000).select(F.format_string("T%d", "id").alias("trip_id"))
+    assert "SortMergeJoin" in _plan(pings.join(broadcast_if_small(trips), "trip_id"), capsys)
+    assert "BroadcastHashJoin" in _plan(pings.join(broadcast_if_small(trips.limit(1000)), "trip_id"), capsys)
